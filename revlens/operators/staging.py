@@ -18,13 +18,13 @@ def stage_customers(raw: DataFrame) -> DataFrame:
     """One row per customer with normalised dimensions and missing-value flags.
 
     Rows lacking an id or a signup date are dropped.  Re-sent rows are exact
-    copies of another row with the same id, so one row per id is kept.
+    copies of another row with the same id, so removing repeated rows (a hash
+    aggregation on all columns, combined map-side) leaves one row per id.
     ``is_missing_email`` / ``is_missing_country`` look at the raw value: NULL
     or exactly '' (a blank-only value is not missing).
     """
     kept = raw.filter(F.col("customer_id").isNotNull() & F.col("signup_date").isNotNull())
-    kept = kept.dropDuplicates(["customer_id"])
-    return kept.select(
+    return kept.distinct().select(
         "customer_id", "company_name",
         upper_trim("industry").alias("industry"),
         upper_trim("company_size").alias("company_size"),
@@ -103,9 +103,10 @@ def stage_usage_events(raw: DataFrame) -> DataFrame:
 
     Sessions with a NULL id, customer or date, or with NULL or negative
     minutes, pages or API calls are dropped.  Events are delivered at least
-    once and copies are identical, so one row per event id is kept.
+    once and copies are identical, so removing repeated rows leaves one row
+    per event id.
     """
-    return clean_usage_rows(raw).dropDuplicates(["event_id"])
+    return clean_usage_rows(raw).distinct()
 
 
 def stage_support_interactions(raw: DataFrame) -> DataFrame:
