@@ -81,3 +81,43 @@ def assert_same_rows(got, want, label=""):
     for i, (a, b) in enumerate(zip(g, w)):
         same = len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
         assert same, f"{label}: row {i} differs\n got  {a}\n want {b}"
+
+
+def assert_same_as_sql(df, root, sql, scratch, label=""):
+    """Compare a Spark result with a DuckDB statement inside DuckDB.
+
+    The Spark rows are written to Parquet and the DuckDB result is
+    materialised once.  Both are projected to the Spark column order with
+    doubles rounded to 6 decimals; rows left over on either side after
+    ``EXCEPT ALL`` are paired in sort order and must agree within 1e-5.
+    """
+    path = os.path.join(str(scratch), f"{label or 'result'}.parquet")
+    df.write.mode("overwrite").parquet(path)
+    con = duck(root)
+    con.execute(f"CREATE TABLE got AS SELECT * FROM read_parquet('{path}/*.parquet')")
+    con.execute(f"CREATE TABLE want AS {sql}")
+    cols = df.columns
+    rel = con.sql("SELECT * FROM got")
+    types = {c: str(t) for c, t in zip(rel.columns, rel.dtypes)}
+
+    def proj(view):
+        parts = []
+        for c in cols:
+            t = types.get(c, "")
+            if t.startswith(("DOUBLE", "FLOAT", "DECIMAL", "BIGINT", "INTEGER", "HUGEINT")):
+                parts.append(f'round(CAST("{c}" AS DOUBLE), 6) AS "{c}"')
+            else:
+                parts.append(f'CAST("{c}" AS VARCHAR) AS "{c}"')
+        return f"SELECT {', '.join(parts)} FROM {view}"
+
+    n_got = con.sql("SELECT count(*) FROM got").fetchall()[0][0]
+    n_want = con.sql("SELECT count(*) FROM want").fetchall()[0][0]
+    assert n_got == n_want, f"{label}: {n_got} rows, expected {n_want}"
+    extra = [tuple(_norm(v) for v in r) for r in
+             con.sql(f"({proj('got')}) EXCEPT ALL ({proj('want')})").limit(2000).fetchall()]
+    missing = [tuple(_norm(v) for v in r) for r in
+               con.sql(f"({proj('want')}) EXCEPT ALL ({proj('got')})").limit(2000).fetchall()]
+    assert len(extra) == len(missing), f"{label}: differs\n got only  {extra[:3]}\n want only {missing[:3]}"
+    for a, b in zip(sorted(extra, key=_key), sorted(missing, key=_key)):
+        same = all(_close(x, y, rel=1e-9, abs_=1e-5) for x, y in zip(a, b))
+        assert same, f"{label}: row differs\n got  {a}\n want {b}"
