@@ -138,6 +138,12 @@ def daily_state(groups: DataFrame, as_of: str, cal_start: str = CALENDAR_START,
         events = events.unionByName(_customer_events(groups, dims, cal_start, as_of))
     per_day = events.groupBy(*dims, "date").agg(
         *[F.sum(k).alias(k) for k in _EVENT_FIELDS + ["d_customers"]])
+    # The sparse event days are few, but each expands into one row per day.
+    # An explicit partition count keeps adaptive execution from coalescing
+    # the expansion (and the lag window that reuses this partitioning) into
+    # a handful of tasks sized for the small input.
+    parts = int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_day = per_day.repartition(parts, *dims)
     w = Window.partitionBy(*dims).orderBy("date")
     run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     state = per_day.select(
