@@ -4,6 +4,8 @@ and the folder holding the source tables."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from revlens.config import DEFAULT_RUN_DATE
@@ -11,7 +13,7 @@ from revlens.operators import cohorts, daily, executive, funnels, ltv, pricing,
 from revlens.operators import usage_export as ux
 from revlens.plans import inputs
 from revlens.plans.customer_jobs import customer_metrics, dim_customers
-from revlens.plans.revenue_jobs import dim_products, fact_subscription_metrics
+from revlens.plans.revenue_jobs import dim_products, fact_subscription_metrics, previous_month_start, recent_fact
 from revlens.sources.usage_export import clean_ingest, parse_usage
 
 # ------------------------------------------------------------------ lifetime value
@@ -148,12 +150,17 @@ def impact_vs_baseline(spark: SparkSession, root: str, as_of: str = DEFAULT_RUN_
 # ------------------------------------------------------------------ executive
 
 
+def _days_before(as_of: str, days: int) -> str:
+    return (dt.date.fromisoformat(as_of) - dt.timedelta(days=days)).isoformat()
+
+
 def month_over_month(spark: SparkSession, root: str, as_of: str = DEFAULT_RUN_DATE) -> DataFrame:
-    return executive.month_over_month(fact_subscription_metrics(spark, root, as_of), as_of)
+    fact = recent_fact(spark, root, as_of, previous_month_start(as_of))
+    return executive.month_over_month(fact, as_of)
 
 
 def hub_performance(spark: SparkSession, root: str, as_of: str = DEFAULT_RUN_DATE) -> DataFrame:
-    return executive.hub_performance(daily.latest_day(fact_subscription_metrics(spark, root, as_of)))
+    return executive.hub_performance(daily.latest_day(recent_fact(spark, root, as_of, _days_before(as_of, 7))))
 
 
 def top_hub(spark: SparkSession, root: str, as_of: str = DEFAULT_RUN_DATE) -> DataFrame:
@@ -162,7 +169,7 @@ def top_hub(spark: SparkSession, root: str, as_of: str = DEFAULT_RUN_DATE) -> Da
 
 def executive_summary(spark: SparkSession, root: str, as_of: str = DEFAULT_RUN_DATE) -> DataFrame:
     """One-row executive report for the run date."""
-    fact = fact_subscription_metrics(spark, root, as_of)
+    fact = recent_fact(spark, root, as_of, previous_month_start(as_of))
     return executive.executive_summary(
         executive.month_over_month(fact, as_of),
         executive.top_hub(executive.hub_performance(daily.latest_day(fact))),
@@ -252,7 +259,7 @@ def source_quality(spark: SparkSession, root: str, as_of: str = DEFAULT_RUN_DATE
 
 def business_rule_checks(spark: SparkSession, root: str, as_of: str = DEFAULT_RUN_DATE) -> DataFrame:
     return quality.business_rule_checks(dim_customers(spark, root, as_of),
-                                        fact_subscription_metrics(spark, root, as_of), as_of)
+                                        recent_fact(spark, root, as_of, _days_before(as_of, 30)), as_of)
 
 
 def data_quality_metrics(spark: SparkSession, root: str, as_of: str = DEFAULT_RUN_DATE) -> DataFrame:
@@ -333,4 +340,4 @@ def ltv_reasonableness_check(spark: SparkSession, root: str, as_of: str = DEFAUL
 
 
 def mrr_consistency_check(spark: SparkSession, root: str, as_of: str = DEFAULT_RUN_DATE) -> DataFrame:
-    return quality.mrr_consistency_check(fact_subscription_metrics(spark, root, as_of), as_of)
+    return quality.mrr_consistency_check(recent_fact(spark, root, as_of, _days_before(as_of, 1)), as_of)

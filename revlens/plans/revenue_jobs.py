@@ -3,7 +3,10 @@ rollups."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from revlens.config import CALENDAR_START, DEFAULT_RUN_DATE
 from revlens.operators import daily
@@ -57,3 +60,23 @@ def monthly_mrr_by_hub(spark: SparkSession, root: str, as_of: str = DEFAULT_RUN_
 def revenue_per_customer(spark: SparkSession, root: str, as_of: str = DEFAULT_RUN_DATE) -> DataFrame:
     return daily.revenue_per_customer(fact_subscription_metrics(spark, root, as_of),
                                       dim_customers(spark, root, as_of))
+
+
+def recent_fact(spark: SparkSession, root: str, as_of: str, from_date: str) -> DataFrame:
+    """Daily fact rows from ``from_date`` to the run date, for views that read
+    only recent days.
+
+    The sweep folds every earlier start and end into the opening balance, so
+    a calendar starting one day before ``from_date`` reproduces the full
+    fact's activity, movements, customers, ARPU and 1-day churn rate on
+    these days (the extra day feeds the 1-day lag); 7- and 30-day growth
+    columns need the full calendar.
+    """
+    start = (dt.date.fromisoformat(from_date) - dt.timedelta(days=1)).isoformat()
+    fact = daily.fact_subscription_metrics(fact_groups(spark, root, as_of), as_of, start)
+    return fact.filter(F.col("metric_date") >= F.to_date(F.lit(from_date)))
+
+
+def previous_month_start(as_of: str) -> str:
+    d = dt.date.fromisoformat(as_of).replace(day=1)
+    return (d - dt.timedelta(days=1)).replace(day=1).isoformat()
