@@ -92,8 +92,9 @@ def run_checks(df: DataFrame, table: str, checks: list[Check]) -> DataFrame:
     return out.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
 
 
-def failing_rows(df: DataFrame, checks: list[Check]) -> DataFrame:
-    """Every row failing at least one check, once per failed check (column ``failed_test``)."""
+def failing_rows(df: DataFrame, checks: list[Check]) -> DataFrame | None:
+    """Every row failing at least one check, once per failed check (column
+    ``failed_test``); None when no check is row-level."""
     tags = [F.when(_row_failure(c), F.lit(c.name)) for c in checks if _row_failure(c) is not None]
     parts = []
     if tags:
@@ -106,6 +107,8 @@ def failing_rows(df: DataFrame, checks: list[Check]) -> DataFrame:
             keys = c.parent.select(F.col(c.parent_key).alias(c.column)).distinct()
             parts.append(df.filter(F.col(c.column).isNotNull()).join(keys, c.column, "left_anti")
                          .withColumn("failed_test", F.lit(c.name)))
+    if not parts:
+        return None
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -113,6 +116,8 @@ def failing_rows(df: DataFrame, checks: list[Check]) -> DataFrame:
 
 
 def store_failing_rows(df: DataFrame, checks: list[Check], path: str) -> None:
-    """Write the failing rows of ``checks`` to ``path``, one folder per test."""
-    (failing_rows(df, checks).repartition("failed_test").write.mode("overwrite")
-     .partitionBy("failed_test").parquet(path))
+    """Write the failing rows of ``checks`` to ``path``, one folder per test
+    (nothing is written for tables whose checks are all table-level)."""
+    rows = failing_rows(df, checks)
+    if rows is not None:
+        rows.repartition("failed_test").write.mode("overwrite").partitionBy("failed_test").parquet(path)
