@@ -69,9 +69,10 @@ def sorted_join(values: Column, sep: str = ", ") -> Column:
 def plain_decimal(c: str | Column) -> Column:
     """Parse text holding a plain decimal numeral to double, anything else NULL.
 
-    Spaces around the numeral are ignored.  Accepted: optional sign, digits
-    with an optional fraction, or a bare fraction ('.5').  Thousands
-    separators, words and empty strings give NULL.
+    Spaces around the numeral are ignored.  Accepted: an optional sign, then
+    digits with an optional point-and-digits fraction ('12', '12.0'), or a
+    bare fraction ('.5').  Thousands separators ('1,234.50'), words ('n/a')
+    and empty strings give NULL.
     """
     t = F.trim(col_(c))
     ok = t.rlike(r"^[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)$")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revlens.functions.columns import first_match, lower_trim, upper_trim
+from revlens.functions.columns import first_match, upper_trim
 
 STAGES = ["Visitor", "Signup", "Trial", "Paid"]
 
@@ -99,6 +99,3 @@ def funnel_by_country(usage: DataFrame) -> DataFrame:
                     _pct("paid", "trials").alias("trial_to_paid_pct"),
                     "total_rows", F.col("paid").alias("paying_rows"), market.alias("market_group"))
 
-
-def normalised(df: DataFrame, col: str) -> DataFrame:
-    return df.select(lower_trim(col).alias(col))

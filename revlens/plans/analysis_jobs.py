@@ -9,7 +9,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from revlens.config import DEFAULT_RUN_DATE
-from revlens.operators import cohorts, daily, executive, funnels, ltv, pricing, projections, quality, quantiles
+from revlens.operators import (
+    cohorts, customers, daily, executive, funnels, ltv, pricing, projections, quality, quantiles,
+)
 from revlens.operators import usage_export as ux
 from revlens.plans import inputs
 from revlens.plans.customer_jobs import customer_metrics, dim_customers
@@ -51,8 +53,7 @@ def approx_ltv_quantiles(spark: SparkSession, root: str, as_of: str = DEFAULT_RU
 
 
 def segment_value_matrix(spark: SparkSession, root: str, as_of: str = DEFAULT_RUN_DATE) -> DataFrame:
-    from revlens.operators.customers import segment_value_matrix as svm
-    return svm(dim_customers(spark, root, as_of), fact_customer_ltv(spark, root, as_of))
+    return customers.segment_value_matrix(dim_customers(spark, root, as_of), fact_customer_ltv(spark, root, as_of))
 
 
 def parsed_usage(spark: SparkSession, root: str) -> DataFrame:

@@ -14,12 +14,9 @@ from revlens.operators.products import dim_products as build_dim_products
 from revlens.operators.projections import strategy_assumptions, strategy_forecast
 from revlens.operators.validation import Check, run_checks, store_failing_rows
 from revlens.plans import inputs
-from revlens.plans.analysis_jobs import (
-    COMPANY_SIZES, fact_customer_ltv as build_fact_customer_ltv, parsed_usage, usage_value, support_cost,
-)
+from revlens.plans.analysis_jobs import COMPANY_SIZES, parsed_usage
 from revlens.session import new_run_dir
 from revlens.sources import storage
-from revlens.sources.tables import schema_of
 
 log = logging.getLogger(__name__)
 
