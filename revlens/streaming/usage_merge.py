@@ -81,9 +81,12 @@ def apply_batch(spark: SparkSession, state_dir: str, batch_key: str, raw_events:
         return False
     events = clean_usage_rows(raw_events).distinct()
     days = [r[0] for r in events.select("event_date").distinct().collect()]
-    if storage.exists(spark, store) and days:
-        existing = (spark.read.parquet(store)
-                    .filter(F.col("event_date").isin(days) & (F.col("batch") <= F.lit(applied))))
+    day_paths = [f"{store}/event_date={d.isoformat()}" for d in days]
+    day_paths = [p for p in day_paths if storage.exists(spark, p)]
+    if day_paths:
+        # Only the partitions of the batch's days are listed and read.
+        existing = (spark.read.option("basePath", store).parquet(*day_paths)
+                    .filter(F.col("batch") <= F.lit(applied)))
     else:
         existing = events.limit(0).withColumn("batch", F.lit(""))
     fresh = events.join(existing.select("event_id").distinct(), "event_id", "left_anti")
@@ -92,8 +95,12 @@ def apply_batch(spark: SparkSession, state_dir: str, batch_key: str, raw_events:
         seen_days, ["customer_id", "event_date"], "left_anti")
     state = spark.read.parquet(current) if current else _empty_state(spark)
     merged = merge_delta(state, fresh, new_days)
-    (fresh.withColumn("batch", F.lit(batch_key)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("event_date", "batch").parquet(store))
+    # Range-partitioning by day then id gives each task a contiguous run of
+    # days (few files per day) while a very large day still spreads over tasks.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (fresh.withColumn("batch", F.lit(batch_key)).repartitionByRange(parts, "event_date", "event_id")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("event_date", "batch").parquet(store))
     storage.write_version(merged, summary_tbl, version=batch_key)
     return True
 
