@@ -291,3 +291,21 @@ def test_streaming_restart_counts_cross_batch_copies_once(spark, tmp_path):
     g = got.select(cols).toPandas().sort_values(cols[:2]).reset_index(drop=True)
     b = batch.select(cols).toPandas().sort_values(cols[:2]).reset_index(drop=True)
     pd.testing.assert_frame_equal(g, b, check_dtype=False)
+
+
+def test_empty_sources_give_one_summary_row(spark, tmp_path):
+    src = data_dir("odd")
+    empty = tmp_path / "empty"
+    for name in ("customers", "subscriptions", "usage_events", "support_interactions", "pricing_elasticity",
+                 "usage_data", "funnel_data", "pricing_plans", "competitive_pricing"):
+        spark.read.parquet(f"{src}/{name}.parquet").limit(0).write.parquet(str(empty / f"{name}.parquet"))
+    root = str(empty)
+    rows = A.executive_summary(spark, root).collect()
+    assert len(rows) == 1 and rows[0]["report_type"] == "EXECUTIVE_SUMMARY"
+    assert rows[0]["champion_customers"] is None and rows[0]["total_high_risk_customers"] == 0
+    alerts = [tuple(r) for r in A.executive_alerts(spark, root).collect()]
+    assert alerts == [("SLOW_GROWTH", 0.0)]
+    assert A.quality_status(spark, root).count() == 1
+    assert A.tenure_histogram(spark, root).count() == 20
+    assert R.fact_subscription_metrics(spark, root).count() == 0
+    assert A.ltv_distribution(spark, root).count() == 0
