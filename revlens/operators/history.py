@@ -34,22 +34,30 @@ def _earliest_per_customer(extract: DataFrame) -> DataFrame:
         F.col("_prev").isNull() | (F.col("updated_at") > F.col("_prev"))).drop("_prev")
 
 
-def apply_extract(history: DataFrame, extract: DataFrame) -> DataFrame:
-    """Apply one extract to the history and return the new history."""
+def apply_extract(open_versions: DataFrame, extract: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Apply one extract to the open versions.
+
+    Returns ``(closed, still_open)``: the versions this extract closes
+    (including versions opened and closed within the extract) and the new
+    set of open versions.  Closed versions never change again, so a stored
+    history only appends them; the work per extract is proportional to the
+    open versions and the extract, not to the whole history.
+    """
     rows = _earliest_per_customer(extract)
-    open_v = history.filter(F.col("valid_to").isNull()).select(
-        "customer_id", F.col("updated_at").alias("_open_at"))
-    cand = rows.join(open_v, "customer_id", "left").filter(
-        F.col("_open_at").isNull() | (F.col("updated_at") > F.col("_open_at")))
+    open_at = open_versions.select("customer_id", F.col("updated_at").alias("_open_at"))
+    cand = rows.join(open_at, "customer_id", "left").filter(
+        F.col("_open_at").isNull() | (F.col("updated_at") > F.col("_open_at"))).drop("_open_at")
     nxt = Window.partitionBy("customer_id").orderBy("updated_at")
     opened = cand.select(*HISTORY_COLUMNS, F.col("updated_at").alias("valid_from"),
                          F.lead("updated_at").over(nxt).alias("valid_to"))
     first_new = cand.groupBy("customer_id").agg(F.min("updated_at").alias("_close_at"))
-    closed = history.join(first_new, "customer_id", "left").select(
-        *HISTORY_COLUMNS, "valid_from",
-        F.when(F.col("valid_to").isNull() & F.col("_close_at").isNotNull(), F.col("_close_at"))
-        .otherwise(F.col("valid_to")).alias("valid_to"))
-    return closed.unionByName(opened)
+    touched = open_versions.join(first_new, "customer_id", "left")
+    closed_now = touched.filter(F.col("_close_at").isNotNull()).select(
+        *HISTORY_COLUMNS, "valid_from", F.col("_close_at").alias("valid_to"))
+    untouched = touched.filter(F.col("_close_at").isNull()).select(*HISTORY_COLUMNS, "valid_from", "valid_to")
+    closed = closed_now.unionByName(opened.filter(F.col("valid_to").isNotNull()))
+    still_open = untouched.unionByName(opened.filter(F.col("valid_to").isNull()))
+    return closed, still_open
 
 
 def build_history(extracts: DataFrame) -> DataFrame:

@@ -237,9 +237,16 @@ def test_snapshot_restart_and_reapply(spark, tmp_path):
     dates = sorted(r[0] for r in ex.select("extract_date").distinct().collect())
     for d in dates[:3]:
         H.apply_extract_to_table(spark, table, ex.filter(F.col("extract_date") == d), d)
-    before = storage.current_version(spark, table)
+    before = H.read_history(spark, table)
     assert not H.apply_extract_to_table(spark, table, ex.filter(F.col("extract_date") == dates[1]), dates[1])
-    assert storage.current_version(spark, table) == before
+    after = H.read_history(spark, table)
+    assert before.exceptAll(after).count() == 0 and after.exceptAll(before).count() == 0
+    # An interrupted attempt at the next extract leaves closed rows but no committed open version.
+    from revlens.operators import history as hist
+    opened = spark.read.parquet(storage.current_version(spark, f"{table}/open"))
+    closed, _ = hist.apply_extract(opened, ex.filter(F.col("extract_date") == dates[3]))
+    closed.write.mode("overwrite").parquet(f"{table}/closed/extract={dates[3].isoformat()}")
+    assert H.read_history(spark, table).count() == after.count()
     resumed = H.customer_snapshot(spark, root, table)
     fresh = H.customer_snapshot(spark, root, str(tmp_path / "fresh"))
     assert resumed.exceptAll(fresh).count() == 0 and fresh.exceptAll(resumed).count() == 0
