@@ -35,7 +35,7 @@ def build_marts(spark: SparkSession, root: str, as_of: str, warehouse: str) -> d
     paths: dict[str, str] = {}
 
     def put(name, df, **kw):
-        paths[name] = storage.write_version(df, f"{warehouse}/{name}", **kw)
+        paths[name] = storage.write_mart(df, f"{warehouse}/{name}", **kw)
         return spark.read.parquet(paths[name])
 
     metrics = put("customer_metrics", cu.customer_metrics(c, s, e, t, as_of))
@@ -43,13 +43,13 @@ def build_marts(spark: SparkSession, root: str, as_of: str, warehouse: str) -> d
     products = put("dim_products", build_dim_products(s))
     fact = put("fact_subscription_metrics",
                daily.fact_subscription_metrics(daily.subscription_groups(s, c), as_of),
-               partition_by=["metric_date"], sort_within=["hub", "tier"])
+               partition_by=["metric_date"], cluster_by=["hub", "tier"])
     history = ltv.revenue_history(s, c, as_of)
     put("fact_customer_ltv", ltv.fact_customer_ltv(history, ltv.usage_value(e), ltv.support_cost(t), as_of),
-        sort_within=["customer_id"])
+        cluster_by=["customer_id"])
     curve = pricing.price_curve(inputs.raw(spark, root, "pricing_elasticity"))
     price_fact = put("fact_pricing_optimization", pricing.fact_pricing_optimization(curve, products),
-                     sort_within=["hub", "tier", "recommendation"])
+                     cluster_by=["hub", "tier", "recommendation"])
     summary = executive.executive_summary(
         executive.month_over_month(fact, as_of),
         executive.top_hub(executive.hub_performance(daily.latest_day(fact))),
@@ -88,9 +88,7 @@ def scenario_export(spark: SparkSession, root: str, as_of: str = DEFAULT_RUN_DAT
     """
     export_dir = export_dir or new_run_dir(spark, "scenario_export")
     forecast = strategy_forecast(inputs.raw(spark, root, "product_economics"), strategy_assumptions(spark), as_of)
-    (forecast.withColumn("run_date", F.to_date(F.lit(as_of))).coalesce(1).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").option("header", True)
-     .partitionBy("run_date").csv(export_dir))
+    storage.append_csv_run(forecast.withColumn("run_date", F.to_date(F.lit(as_of))), export_dir, "run_date")
     schema = ("hub string, tier string, scenario string, month int, forecast_date date, customers bigint, "
               "price double, mrr double, arr double, ltv double, cac double, ltv_cac_ratio double, "
               "new_revenue double, expansion_revenue double")

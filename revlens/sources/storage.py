@@ -80,3 +80,20 @@ def write_version(df: DataFrame, table: str, partition_by: list[str] | None = No
 def read_current(spark: SparkSession, table: str, fmt: str = "parquet") -> DataFrame | None:
     path = current_version(spark, table)
     return spark.read.format(fmt).load(path) if path else None
+
+
+def write_mart(df: DataFrame, table: str, partition_by: list[str] | None = None,
+               cluster_by: list[str] | None = None) -> str:
+    """Replace a mart: write it as a new committed version, laid out by
+    ``partition_by`` and clustered (sorted within files) on ``cluster_by``."""
+    return write_version(df, table, partition_by=partition_by, sort_within=cluster_by)
+
+
+def append_csv_run(df: DataFrame, folder: str, run_column: str) -> None:
+    """Add one run's rows to a headed-CSV export folder partitioned by ``run_column``.
+
+    Dynamic partition overwrite keeps earlier runs and replaces the rows of a
+    rerun of the same run value, so the export never holds a run twice.
+    """
+    (df.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .option("header", True).partitionBy(run_column).csv(folder))
