@@ -1,7 +1,7 @@
 """Pricing analysis: demand curves, elasticity, competitor benchmarks and the
 price-point optimisation fact.
 
-Price curves and competitor lists are small reference tables (products x
+Price curves and competitor lists are small lookup tables (products x
 test prices); they are joined to product aggregates that Spark has already
 reduced to one row per product.
 """
