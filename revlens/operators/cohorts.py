@@ -37,6 +37,39 @@ def subscription_cohorts(subs: DataFrame, as_of: str, months: tuple[int, ...] =
     return agg.select(*out)
 
 
+def cohort_revenue_retention(subs: DataFrame, as_of: str, months: tuple[int, ...] = (3, 6, 12)) -> DataFrame:
+    """Net revenue retention of monthly cohorts by first subscription start.
+
+    A customer's starting MRR is the revenue of its subscriptions live on
+    its first start; its MRR at month k is the revenue of those live on the
+    first start plus k calendar months (expansion and new hubs included).
+    ``net_revenue_retention_month_k`` is the cohort's MRR at month k over
+    its starting MRR, NULL until the k-th month after the cohort month has
+    ended by the run date or when the starting MRR is not positive.
+    """
+    run = F.to_date(F.lit(as_of))
+    first = subs.groupBy("customer_id").agg(F.min("subscription_start_date").alias("first_start"))
+    s, e = F.col("subscription_start_date"), F.col("subscription_end_date")
+    rev = F.coalesce(F.col("monthly_revenue").cast("double"), F.lit(0.0))
+
+    def live_on(at):
+        return (s <= at) & (e.isNull() | (e > at))
+
+    sums = [F.sum(F.when(live_on(F.col("first_start")), rev).otherwise(0.0)).alias("m0")]
+    sums += [F.sum(F.when(live_on(F.add_months(F.col("first_start"), k)), rev).otherwise(0.0)).alias(f"m{k}")
+             for k in months]
+    per_customer = (subs.select("customer_id", "subscription_start_date", "subscription_end_date", "monthly_revenue")
+                    .join(first, "customer_id").groupBy("customer_id", "first_start").agg(*sums))
+    agg = per_customer.groupBy(F.trunc("first_start", "month").alias("cohort_month")).agg(
+        F.count(F.lit(1)).alias("customers"), *[F.sum(f"m{k}").alias(f"m{k}") for k in (0, *months)])
+    out = [F.col("cohort_month"), F.col("customers"), F.col("m0").alias("starting_mrr")]
+    for k in months:
+        ended = F.last_day(F.add_months(F.col("cohort_month"), k)) < run
+        out.append(F.when(ended & (F.col("m0") > 0), F.col(f"m{k}") / F.col("m0"))
+                   .alias(f"net_revenue_retention_month_{k}"))
+    return agg.select(*out)
+
+
 def active_customer_periods(subs: DataFrame, keys: tuple[str, ...] = ("customer_id", "hub", "tier")) -> DataFrame:
     """Merged periods per key during which at least one subscription was live.
 

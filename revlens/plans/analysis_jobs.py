@@ -72,6 +72,11 @@ def subscription_cohorts(spark: SparkSession, root: str, as_of: str = DEFAULT_RU
     return cohorts.subscription_cohorts(inputs.subscriptions(spark, root, as_of), as_of)
 
 
+def cohort_revenue_retention(spark: SparkSession, root: str, as_of: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """Net revenue retention of monthly cohorts at 3, 6 and 12 months."""
+    return cohorts.cohort_revenue_retention(inputs.subscriptions(spark, root, as_of), as_of)
+
+
 def active_customer_periods(spark: SparkSession, root: str, as_of: str = DEFAULT_RUN_DATE) -> DataFrame:
     return cohorts.active_customer_periods(inputs.subscriptions(spark, root, as_of))
 
