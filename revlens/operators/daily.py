@@ -277,3 +277,60 @@ def revenue_per_customer(fact: DataFrame, dim: DataFrame) -> DataFrame:
         "latest_mrr", "customers",
         F.when(F.col("customers") > 0, F.col("latest_mrr") / F.col("customers"))
         .otherwise(F.lit(0.0)).alias("revenue_per_customer"))
+
+
+def mrr_waterfall(subs: DataFrame, as_of: str, cal_start: str = CALENDAR_START) -> DataFrame:
+    """Monthly MRR waterfall per hub: starting MRR, new, expansion, contraction,
+    churned and ending MRR, by customer.
+
+    MRR at a month end counts subscriptions live on its last day.  Between
+    two month ends it changes only by starts (+revenue) and ends (-revenue)
+    dated in the later month, so per (customer, hub) only months with such
+    events are visited: the running sum over them gives the month-end MRR,
+    and comparing it with the previous value classifies the change (new from
+    zero, churned to zero, expansion, contraction).  Ending MRR per hub is
+    the running sum of all changes, so quiet customers need no rows.
+    Months run from the calendar start's month to the run date's month;
+    earlier events form the opening balance.
+    """
+    s, e = F.col("subscription_start_date"), F.col("subscription_end_date")
+    rev = F.coalesce(F.col("monthly_revenue").cast(MONEY), F.lit(0).cast(MONEY))
+    first_month = F.trunc(F.to_date(F.lit(cal_start)), "month")
+    last_month = F.trunc(F.to_date(F.lit(as_of)), "month")
+    valid = subs.filter(e.isNull() | (e > s))
+    marks = F.array(F.struct(s.alias("day"), rev.alias("d")), F.struct(e.alias("day"), (-rev).alias("d")))
+    per_month = (valid.select("customer_id", "hub", F.explode(marks).alias("m"))
+                 .filter(F.col("m.day").isNotNull() & (F.col("m.day") <= F.last_day(last_month)))
+                 .select("customer_id", "hub", F.greatest(F.trunc("m.day", "month"), F.date_sub(first_month, 1))
+                         .alias("month"), F.col("m.d").alias("d"))
+                 .groupBy("customer_id", "hub", "month").agg(F.sum("d").alias("change")))
+    w = Window.partitionBy("customer_id", "hub").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    cum = per_month.withColumn("now", F.sum("change").over(w)).withColumn("before", F.col("now") - F.col("change"))
+    now, before = F.col("now"), F.col("before")
+    moves = cum.filter(F.col("month") >= first_month).groupBy("hub", "month").agg(
+        F.sum(F.when((before <= 0) & (now > 0), now).otherwise(0)).alias("new_mrr"),
+        F.sum(F.when((before > 0) & (now > before), now - before).otherwise(0)).alias("expansion_mrr"),
+        F.sum(F.when((now > 0) & (now < before), before - now).otherwise(0)).alias("contraction_mrr"),
+        F.sum(F.when((before > 0) & (now <= 0), before).otherwise(0)).alias("churned_mrr"),
+        F.sum("change").alias("net_change"))
+    opening = cum.filter(F.col("month") < first_month).groupBy("hub").agg(F.sum("change").alias("opening"))
+    n_months = F.months_between(last_month, first_month).cast("int")
+    hubs = per_month.select("hub").distinct()
+    grid = hubs.select("hub", F.explode(F.sequence(F.lit(0), n_months)).alias("i")).select(
+        "hub", F.add_months(first_month, F.col("i")).alias("month"))
+    moves = moves.withColumnRenamed("hub", "_mh").withColumnRenamed("month", "_mm")
+    opening = opening.withColumnRenamed("hub", "_oh")
+    dense = (grid.join(moves, grid.hub.eqNullSafe(moves._mh) & (grid.month == moves._mm), "left")
+             .join(opening, grid.hub.eqNullSafe(opening._oh), "left")
+             .drop("_mh", "_mm", "_oh")
+             .na.fill(0, ["new_mrr", "expansion_mrr", "contraction_mrr", "churned_mrr", "net_change", "opening"]))
+    wh = Window.partitionBy("hub").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    ending = F.col("opening") + F.sum("net_change").over(wh)
+    out = dense.withColumn("ending_mrr", ending)
+    return out.select(
+        "hub", "month", (F.col("ending_mrr") - F.col("net_change")).cast("double").alias("starting_mrr"),
+        F.col("new_mrr").cast("double").alias("new_mrr"),
+        F.col("expansion_mrr").cast("double").alias("expansion_mrr"),
+        F.col("contraction_mrr").cast("double").alias("contraction_mrr"),
+        F.col("churned_mrr").cast("double").alias("churned_mrr"),
+        F.col("ending_mrr").cast("double").alias("ending_mrr"))

@@ -62,6 +62,12 @@ def revenue_per_customer(spark: SparkSession, root: str, as_of: str = DEFAULT_RU
                                       dim_customers(spark, root, as_of))
 
 
+def mrr_waterfall(spark: SparkSession, root: str, as_of: str = DEFAULT_RUN_DATE,
+                  cal_start: str = CALENDAR_START) -> DataFrame:
+    """Monthly MRR waterfall per hub: new, expansion, contraction and churned MRR."""
+    return daily.mrr_waterfall(inputs.subscriptions(spark, root, as_of), as_of, cal_start)
+
+
 def recent_fact(spark: SparkSession, root: str, as_of: str, from_date: str) -> DataFrame:
     """Daily fact rows from ``from_date`` to the run date, for views that read
     only recent days.
