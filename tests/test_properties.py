@@ -316,3 +316,14 @@ def test_empty_sources_give_one_summary_row(spark, tmp_path):
     assert A.tenure_histogram(spark, root).count() == 20
     assert R.fact_subscription_metrics(spark, root).count() == 0
     assert A.ltv_distribution(spark, root).count() == 0
+
+
+def test_whole_history_equals_extract_by_extract(spark, tmp_path):
+    from revlens.operators import history as hist
+    root = data_dir("odd")
+    stepwise = H.customer_snapshot(spark, root, str(tmp_path / "h"))
+    whole = hist.build_history(inputs.raw(spark, root, "customer_extracts"))
+    cols = stepwise.columns
+    a = stepwise.select(cols).toPandas().sort_values(["customer_id", "valid_from"]).reset_index(drop=True)
+    b = whole.select(cols).toPandas().sort_values(["customer_id", "valid_from"]).reset_index(drop=True)
+    pd.testing.assert_frame_equal(a, b, check_dtype=False)
