@@ -74,12 +74,7 @@ def engagement_level(minutes: str = "session_duration_minutes", pages: str = "pa
     )
 
 
-def clean_usage_rows(raw: DataFrame) -> DataFrame:
-    """Row-level part of usage staging (no de-duplication).
-
-    Used both by batch staging and by the streaming jobs, which remove
-    re-delivered events with their own state.
-    """
+def _valid_usage(raw: DataFrame) -> DataFrame:
     m = F.col("session_duration_minutes")
     kept = raw.filter(
         F.col("event_id").isNotNull()
@@ -92,21 +87,39 @@ def clean_usage_rows(raw: DataFrame) -> DataFrame:
         "session_duration_minutes", "pages_viewed", "api_calls",
         lower_trim("feature_used").alias("feature_used"),
         "event_timestamp",
+    )
+
+
+def _with_rates(valid: DataFrame) -> DataFrame:
+    m = F.col("session_duration_minutes")
+    return valid.select(
+        "*",
         F.when(m > 0, F.col("pages_viewed") / m).otherwise(F.lit(0.0)).alias("pages_per_minute"),
         F.when(m > 0, F.col("api_calls") / m).otherwise(F.lit(0.0)).alias("api_calls_per_minute"),
         engagement_level().alias("engagement_level"),
     )
 
 
+def clean_usage_rows(raw: DataFrame) -> DataFrame:
+    """Row-level part of usage staging (no de-duplication).
+
+    Used both by batch staging and by the streaming jobs, which remove
+    re-delivered events with their own state.
+    """
+    return _with_rates(_valid_usage(raw))
+
+
 def stage_usage_events(raw: DataFrame) -> DataFrame:
     """One row per valid usage session with rates and an engagement band.
 
     Sessions with a NULL id, customer or date, or with NULL or negative
     minutes, pages or API calls are dropped.  Events are delivered at least
     once and copies are identical, so removing repeated rows leaves one row
-    per event id.
+    per event id.  Copies are removed before the rates and band are derived
+    (they are functions of the other columns), which keeps the hashed key
+    to the source columns.
     """
-    return clean_usage_rows(raw).distinct()
+    return _with_rates(_valid_usage(raw).distinct())
 
 
 def stage_support_interactions(raw: DataFrame) -> DataFrame:
