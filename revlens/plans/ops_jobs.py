@@ -25,13 +25,21 @@ MARTS = ["customer_metrics", "dim_customers", "dim_products", "fact_subscription
 
 
 def build_marts(spark: SparkSession, root: str, as_of: str, warehouse: str) -> dict[str, str]:
-    """Stage the sources and write the eight marts as new table versions.
+    """Stage the four sources and write the eight marts as new table versions.
 
-    Marts that feed others are read back from their written version, which
-    cuts lineage and avoids computing them twice.  Returns mart -> version path.
+    Staged sources and marts that feed others are read back from their
+    written version, which cuts lineage and avoids computing them twice.
+    Returns mart -> version path.
     """
-    c, s = inputs.customers(spark, root), inputs.subscriptions(spark, root, as_of)
-    e, t = inputs.usage_events(spark, root), inputs.support(spark, root)
+    def staged(name, df):
+        # Staged sources are written once and shared by every mart, so the
+        # usage events are scanned and de-duplicated a single time.
+        return spark.read.parquet(storage.write_version(df, f"{warehouse}/_staging/{name}"))
+
+    c = staged("customers", inputs.customers(spark, root))
+    s = staged("subscriptions", inputs.subscriptions(spark, root, as_of))
+    e = staged("usage_events", inputs.usage_events(spark, root))
+    t = staged("support_interactions", inputs.support(spark, root))
     paths: dict[str, str] = {}
 
     def put(name, df, **kw):
