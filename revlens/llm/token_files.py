@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from revlens.llm.tables import running_totals, saved, shuffle_partitions
 
-_CACHED_WORDS = 600_000
+_CACHED_WORDS = 300_000
 _WORDS_AT_ONCE = 2000
 _ROWS = 256
 #: ASCII marks, apostrophes excepted, between a letter and white space are a token of their own.
@@ -33,6 +33,7 @@ class WordEncoder:
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}  # words cached before; what is used again moves back
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<i4")
@@ -53,8 +54,10 @@ class WordEncoder:
         new = {word for word in words if word not in known}
         if new:
             if len(known) > _CACHED_WORDS:
-                known.clear()
-                new = set(words)
+                self.older, self.words = known, {}
+                known, new = self.words, set(words)
+            known.update((word, self.older[word]) for word in new if word in self.older)
+            new -= known.keys()
             plain = [word for word in new if word.isalpha()]
             for start in range(0, len(plain), _WORDS_AT_ONCE):
                 self._learn(plain[start:start + _WORDS_AT_ONCE])
