@@ -57,7 +57,7 @@ class WordEncoder:
                 self.older, self.words = known, {}
                 known, new = self.words, set(words)
             known.update((word, self.older[word]) for word in new if word in self.older)
-            new -= known.keys()
+            new = {word for word in new if word not in known}
             plain = [word for word in new if word.isalpha()]
             for start in range(0, len(plain), _WORDS_AT_ONCE):
                 self._learn(plain[start:start + _WORDS_AT_ONCE])
