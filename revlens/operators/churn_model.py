@@ -36,7 +36,7 @@ def paying_plans(usage: DataFrame) -> DataFrame:
         F.log1p(F.greatest(months, F.lit(0.0))).alias("log_months"),
         F.log1p(F.greatest(mrr, F.lit(0.0))).alias("log_mrr"),
         (F.abs(F.xxhash64("customer_id", "hub", "tier", "country", "monthly_recurring_revenue",
-                          "months_active")) % 5 == 0).alias("held_out"))
+                          "months_active")) % 4 == 0).alias("held_out"))
 
 
 def _pipeline() -> Pipeline:
@@ -51,7 +51,7 @@ def _pipeline() -> Pipeline:
 
 
 def fit(plans: DataFrame) -> PipelineModel:
-    """Fit on labelled rows outside the held-out fifth."""
+    """Fit on labelled rows outside the held-out quarter."""
     train = plans.filter(F.col("churned").isNotNull() & ~F.col("held_out")).withColumn(
         "label", F.col("churned").cast("double"))
     return _pipeline().fit(train)

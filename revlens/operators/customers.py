@@ -30,7 +30,7 @@ def subscription_summary(subs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("total_subscriptions"),
         F.count_if(F.col("is_active")).alias("active_subscriptions"),
         F.size(hubs).cast("bigint").alias("unique_hubs"),
-        F.sum(F.when(F.col("is_active"), rev).otherwise(F.lit(0))).cast("double").alias("current_mrr"),
+        F.sum(F.when(F.col("is_active"), F.coalesce(rev, F.lit(0))).otherwise(F.lit(0))).cast("double").alias("current_mrr"),
         F.sum(rev).cast("double").alias("total_historical_mrr"),
         F.min("subscription_start_date").alias("first_subscription_date"),
         F.max("subscription_start_date").alias("latest_subscription_date"),

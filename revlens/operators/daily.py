@@ -288,10 +288,12 @@ def mrr_waterfall(subs: DataFrame, as_of: str, cal_start: str = CALENDAR_START)
     dated in the later month, so per (customer, hub) only months with such
     events are visited: the running sum over them gives the month-end MRR,
     and comparing it with the previous value classifies the change (new from
-    zero, churned to zero, expansion, contraction).  Ending MRR per hub is
+    zero, churned to zero, expansion, contraction), each change whole in one
+    class, so that the figures balance.  Ending MRR per hub is
     the running sum of all changes, so quiet customers need no rows.
     Months run from the calendar start's month to the run date's month;
-    earlier events form the opening balance.
+    earlier events form the opening balance and events after the run date do
+    not count.
     """
     s, e = F.col("subscription_start_date"), F.col("subscription_end_date")
     rev = F.coalesce(F.col("monthly_revenue").cast(MONEY), F.lit(0).cast(MONEY))
@@ -300,18 +302,19 @@ def mrr_waterfall(subs: DataFrame, as_of: str, cal_start: str = CALENDAR_START)
     valid = subs.filter(e.isNull() | (e > s))
     marks = F.array(F.struct(s.alias("day"), rev.alias("d")), F.struct(e.alias("day"), (-rev).alias("d")))
     per_month = (valid.select("customer_id", "hub", F.explode(marks).alias("m"))
-                 .filter(F.col("m.day").isNotNull() & (F.col("m.day") <= F.last_day(last_month)))
+                 .filter(F.col("m.day").isNotNull() & (F.col("m.day") <= F.to_date(F.lit(as_of))))
                  .select("customer_id", "hub", F.greatest(F.trunc("m.day", "month"), F.date_sub(first_month, 1))
                          .alias("month"), F.col("m.d").alias("d"))
                  .groupBy("customer_id", "hub", "month").agg(F.sum("d").alias("change")))
     w = Window.partitionBy("customer_id", "hub").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
     cum = per_month.withColumn("now", F.sum("change").over(w)).withColumn("before", F.col("now") - F.col("change"))
-    now, before = F.col("now"), F.col("before")
+    now, before, change = F.col("now"), F.col("before"), F.col("change")
+    appears, vanishes = (before <= 0) & (now > 0), (before > 0) & (now <= 0)
     moves = cum.filter(F.col("month") >= first_month).groupBy("hub", "month").agg(
-        F.sum(F.when((before <= 0) & (now > 0), now).otherwise(0)).alias("new_mrr"),
-        F.sum(F.when((before > 0) & (now > before), now - before).otherwise(0)).alias("expansion_mrr"),
-        F.sum(F.when((now > 0) & (now < before), before - now).otherwise(0)).alias("contraction_mrr"),
-        F.sum(F.when((before > 0) & (now <= 0), before).otherwise(0)).alias("churned_mrr"),
+        F.sum(F.when(appears, change).otherwise(0)).alias("new_mrr"),
+        F.sum(F.when((change > 0) & ~appears, change).otherwise(0)).alias("expansion_mrr"),
+        F.sum(F.when((change < 0) & ~vanishes, -change).otherwise(0)).alias("contraction_mrr"),
+        F.sum(F.when(vanishes, -change).otherwise(0)).alias("churned_mrr"),
         F.sum("change").alias("net_change"))
     opening = cum.filter(F.col("month") < first_month).groupBy("hub").agg(F.sum("change").alias("opening"))
     n_months = F.months_between(last_month, first_month).cast("int")

@@ -37,7 +37,7 @@ def _trunc(c):
 
 def price_change_impact(baseline: DataFrame, scenarios: DataFrame) -> DataFrame:
     """One-step projected MRR, ARR and percent impact of each scenario on each baseline row."""
-    pairs = baseline.crossJoin(F.broadcast(scenarios))
+    pairs = baseline.crossJoin(scenarios)
     base = F.col("current_price") * F.col("current_customers")
     projected = base * (1 + F.col("price_change")) * (1 + F.col("customer_growth") / 12.0)
     return pairs.select(
@@ -50,7 +50,7 @@ def revenue_projection(baseline: DataFrame, scenarios: DataFrame, months: int =
     """Monthly customers, MRR, ARR, customer lifetime value, its ratio to
     acquisition cost, and profit per baseline row and scenario."""
     p, c, a = F.col("price_change"), F.col("churn_adjustment"), F.col("cac_adjustment")
-    pairs = baseline.crossJoin(F.broadcast(scenarios)).select(
+    pairs = baseline.crossJoin(scenarios).select(
         "hub", "tier", "scenario", "current_customers",
         (F.col("current_price") * (1 + p)).alias("price"),
         (F.col("churn_rate") * (1 + c)).alias("churn"),
@@ -98,7 +98,7 @@ def projection_summary(projection: DataFrame) -> DataFrame:
 def strategy_forecast(baseline: DataFrame, assumptions: DataFrame, as_of: str, months: int = 12) -> DataFrame:
     """Monthly forecast per baseline row under each pricing strategy with compounding churn."""
     run = F.to_date(F.lit(as_of))
-    pairs = baseline.crossJoin(F.broadcast(assumptions))
+    pairs = baseline.crossJoin(assumptions)
     monthly = pairs.select("*", F.explode(F.sequence(F.lit(1), F.lit(months))).alias("month"))
     m = F.col("month")
     churn = F.col("churn_rate")

@@ -120,4 +120,4 @@ def store_failing_rows(df: DataFrame, checks: list[Check], path: str) -> None:
     (nothing is written for tables whose checks are all table-level)."""
     rows = failing_rows(df, checks)
     if rows is not None:
-        rows.repartition("failed_test").write.mode("overwrite").partitionBy("failed_test").parquet(path)
+        rows.write.mode("overwrite").partitionBy("failed_test").parquet(path)

@@ -12,6 +12,7 @@ from revlens.config import DEFAULT_RUN_DATE
 from revlens.operators import (
     cohorts, customers, daily, executive, funnels, ltv, pricing, projections, quality, quantiles,
 )
+from revlens.operators import staging
 from revlens.operators import usage_export as ux
 from revlens.plans import inputs
 from revlens.plans.customer_jobs import customer_metrics, dim_customers
@@ -203,6 +204,11 @@ def usage_export_ingest(spark: SparkSession, root: str) -> DataFrame:
     return clean_ingest(inputs.raw(spark, root, "usage_data"))
 
 
+def stage_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Every plan of the usage export with its lifetime value."""
+    return staging.stage_usage(parsed_usage(spark, root))
+
+
 def usage_overview(spark: SparkSession, root: str) -> DataFrame:
     return ux.usage_overview(parsed_usage(spark, root))
 

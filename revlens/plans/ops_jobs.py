@@ -132,21 +132,29 @@ def run_declared_tests(spark: SparkSession, tables: dict[str, tuple[DataFrame, l
                        failures_dir: str) -> DataFrame:
     """Run every table's checks, store failing rows per table, return the summary.
 
-    A table whose checks cannot run is reported with status 'error' and does
-    not stop the others.
+    The summary is counted here, one row per check.  If a table's checks
+    cannot run together, each runs alone, and only those that cannot are
+    reported with status 'error'.
     """
-    out = None
+    rows = []
+
+    def run(table: str, df: DataFrame, checks: list[Check], folder: str) -> None:
+        store_failing_rows(df, checks, folder)
+        rows.extend(tuple(row) for row in run_checks(df, table, checks).collect())  # one row per check
+
     for table, (df, checks) in tables.items():
         try:
-            store_failing_rows(df, checks, f"{failures_dir}/{table}")
-            part = run_checks(df, table, checks)
+            run(table, df, checks, f"{failures_dir}/{table}")
         except Exception as exc:
-            log.warning("checks of %s could not run: %s", table, exc)
-            part = spark.createDataFrame(
-                [(table, c.column, c.kind, None, "error") for c in checks],
-                "table_name string, column_name string, test string, failures bigint, status string")
-        out = part if out is None else out.unionByName(part)
-    return out
+            log.warning("checks of %s run one by one: %s", table, exc)
+            for check in checks:
+                try:
+                    run(table, df, [check], f"{failures_dir}/{table}-{check.kind}-{len(rows)}")
+                except Exception as alone:
+                    log.warning("check %s of %s could not run: %s", check.name, table, alone)
+                    rows.append((table, check.column, check.kind, None, "error"))
+    return spark.createDataFrame(
+        rows, "table_name string, column_name string, test string, failures bigint, status string")
 
 
 def source_validation(spark: SparkSession, root: str, failures_dir: str | None = None) -> DataFrame:

@@ -95,5 +95,5 @@ def append_csv_run(df: DataFrame, folder: str, run_column: str) -> None:
     Dynamic partition overwrite keeps earlier runs and replaces the rows of a
     rerun of the same run value, so the export never holds a run twice.
     """
-    (df.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("header", True).partitionBy(run_column).csv(folder))

@@ -71,6 +71,8 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     """Project and cast ``df`` to the declared schema of source ``name``."""
     schema = schema_of(name)
     present = set(df.columns)
+    if name == "usage_data" and "stage" not in present:  # exports of paying plans only carry no stage
+        df, present = df.withColumn("stage", F.lit("Paid")), present | {"stage"}
     missing = [f.name for f in schema.fields if f.name not in present]
     if missing:
         raise ValueError(f"source {name!r} lacks required columns: {', '.join(missing)}")

@@ -6,9 +6,12 @@ import datetime as dt
 import decimal
 import math
 import os
+import re
 
 import duckdb
 
+from revlens.plans import analysis_jobs, customer_jobs
+
 SOURCE_TABLES = [
     "customers", "subscriptions", "usage_events", "support_interactions", "customer_extracts",
     "usage_data", "pricing_plans", "pricing_elasticity", "competitive_pricing", "funnel_data",
@@ -20,6 +23,15 @@ def data_dir(sf: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], sf)
 
 
+#: Results that statements may read like tables; hand-made rows test these themselves.
+BUILT = {
+    "customer_metrics": customer_jobs.customer_metrics,
+    "fact_customer_ltv": analysis_jobs.fact_customer_ltv,
+    "source_quality": analysis_jobs.source_quality,
+    "business_rule_checks": analysis_jobs.business_rule_checks,
+}
+
+
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for t in SOURCE_TABLES:
@@ -95,6 +107,11 @@ def assert_same_as_sql(df, root, sql, scratch, label=""):
     df.write.mode("overwrite").parquet(path)
     con = duck(root)
     con.execute(f"CREATE TABLE got AS SELECT * FROM read_parquet('{path}/*.parquet')")
+    for name, job in BUILT.items():
+        if re.search(rf"(FROM|JOIN) {name}\b", sql):
+            built = os.path.join(str(scratch), f"built_{name}.parquet")
+            job(df.sparkSession, root).write.mode("overwrite").parquet(built)
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{built}/*.parquet')")
     con.execute(f"CREATE TABLE want AS {sql}")
     cols = df.columns
     rel = con.sql("SELECT * FROM got")

@@ -185,7 +185,7 @@ def test_churn_model_holdout_auc_and_determinism(spark):
     model = churn_model.fit(plans)
     held = plans.filter(F.col("churned").isNotNull() & F.col("held_out")).count()
     labelled = plans.filter(F.col("churned").isNotNull()).count()
-    assert held >= 0.15 * labelled
+    assert held >= 0.2 * labelled
     assert churn_model.holdout_auc(model, plans) >= 0.75
     a = O.churn_propensity(spark, root)
     assert a.count() == plans.count()
