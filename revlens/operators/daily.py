@@ -121,18 +121,9 @@ def _customer_events(groups: DataFrame, dims: list[str], cal_start: str, cal_end
     ).filter(F.col("d_customers") != 0)
 
 
-def daily_state(groups: DataFrame, as_of: str, cal_start: str = CALENDAR_START,
-                dims: list[str] | None = None, live: bool = True, moves: bool = True,
-                customers: bool = True) -> DataFrame:
-    """Dense per-group, per-day state over the calendar ``cal_start..as_of``.
-
-    Columns: the dims, ``metric_date``, ``active_subscriptions``,
-    ``total_mrr``, ``new_subscriptions``, ``new_mrr``,
-    ``churned_subscriptions``, ``churned_mrr``, ``active_customers``.
-    Groups are the distinct dimension values of ``groups`` (NULL is a value),
-    including groups whose subscriptions are never live in the calendar.
-    """
-    dims = list(FACT_DIMS if dims is None else dims)
+def _spans(groups: DataFrame, as_of: str, cal_start: str, dims: list[str], live: bool, moves: bool,
+           customers: bool) -> DataFrame:
+    """One row per group and span of days (``date`` to ``span_end``) over which its state stays the same."""
     events = _subscription_events(groups, dims, cal_start, as_of, live, moves)
     if customers:
         events = events.unionByName(_customer_events(groups, dims, cal_start, as_of))
@@ -146,16 +137,36 @@ def daily_state(groups: DataFrame, as_of: str, cal_start: str = CALENDAR_START,
     per_day = per_day.repartition(parts, *dims)
     w = Window.partitionBy(*dims).orderBy("date")
     run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    state = per_day.select(
+    return per_day.select(
         *dims, "date",
         F.sum("d_active").over(run).alias("active_subscriptions"),
         F.sum("d_mrr").over(run).alias("total_mrr"),
         F.sum("d_customers").over(run).alias("active_customers"),
         "n_new", "new_mrr", "n_churned", "churned_mrr",
-        F.lead("date").over(w).alias("next_date"),
+        F.coalesce(F.date_sub(F.lead("date").over(w), 1), F.to_date(F.lit(as_of))).alias("span_end"),
     )
-    span_end = F.coalesce(F.date_sub(F.col("next_date"), 1), F.to_date(F.lit(as_of)))
-    dense = state.select("*", F.explode(F.sequence(F.col("date"), span_end)).alias("metric_date"))
+
+
+def last_fact_day(groups: DataFrame, as_of: str, cal_start: str = CALENDAR_START):
+    """The latest day of the daily fact, or None: the last on which a group's MRR is not negative."""
+    spans = _spans(groups, as_of, cal_start, list(FACT_DIMS), live=True, moves=False, customers=False)
+    return spans.filter(F.col("total_mrr") >= 0).agg(F.max("span_end")).first()[0]
+
+
+def daily_state(groups: DataFrame, as_of: str, cal_start: str = CALENDAR_START,
+                dims: list[str] | None = None, live: bool = True, moves: bool = True,
+                customers: bool = True) -> DataFrame:
+    """Dense per-group, per-day state over the calendar ``cal_start..as_of``.
+
+    Columns: the dims, ``metric_date``, ``active_subscriptions``,
+    ``total_mrr``, ``new_subscriptions``, ``new_mrr``,
+    ``churned_subscriptions``, ``churned_mrr``, ``active_customers``.
+    Groups are the distinct dimension values of ``groups`` (NULL is a value),
+    including groups whose subscriptions are never live in the calendar.
+    """
+    dims = list(FACT_DIMS if dims is None else dims)
+    state = _spans(groups, as_of, cal_start, dims, live, moves, customers)
+    dense = state.select("*", F.explode(F.sequence(F.col("date"), F.col("span_end"))).alias("metric_date"))
     on_event_day = F.col("metric_date") == F.col("date")
 
     def on_day(c: str, dtype: str) -> Column:

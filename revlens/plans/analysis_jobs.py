@@ -16,7 +16,9 @@ from revlens.operators import staging
 from revlens.operators import usage_export as ux
 from revlens.plans import inputs
 from revlens.plans.customer_jobs import customer_metrics, dim_customers
-from revlens.plans.revenue_jobs import dim_products, fact_subscription_metrics, previous_month_start, recent_fact
+from revlens.plans.revenue_jobs import (
+    dim_products, fact_subscription_metrics, latest_fact, previous_month_start, recent_fact,
+)
 from revlens.sources.usage_export import clean_ingest, parse_usage
 
 # ------------------------------------------------------------------ lifetime value
@@ -167,7 +169,7 @@ def month_over_month(spark: SparkSession, root: str, as_of: str = DEFAULT_RUN_DA
 
 
 def hub_performance(spark: SparkSession, root: str, as_of: str = DEFAULT_RUN_DATE) -> DataFrame:
-    return executive.hub_performance(daily.latest_day(recent_fact(spark, root, as_of, _days_before(as_of, 7))))
+    return executive.hub_performance(latest_fact(spark, root, as_of))
 
 
 def top_hub(spark: SparkSession, root: str, as_of: str = DEFAULT_RUN_DATE) -> DataFrame:
@@ -179,7 +181,7 @@ def executive_summary(spark: SparkSession, root: str, as_of: str = DEFAULT_RUN_D
     fact = recent_fact(spark, root, as_of, previous_month_start(as_of))
     return executive.executive_summary(
         executive.month_over_month(fact, as_of),
-        executive.top_hub(executive.hub_performance(daily.latest_day(fact))),
+        top_hub(spark, root, as_of),
         dim_customers(spark, root, as_of),
         pricing_opportunities(spark, root, as_of))
 

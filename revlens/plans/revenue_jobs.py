@@ -46,7 +46,7 @@ def fact_subscription_metrics(spark: SparkSession, root: str, as_of: str = DEFAU
 
 
 def subscription_kpis(spark: SparkSession, root: str, as_of: str = DEFAULT_RUN_DATE) -> DataFrame:
-    return daily.subscription_kpis(fact_subscription_metrics(spark, root, as_of), ["hub"])
+    return daily.subscription_kpis(latest_fact(spark, root, as_of), ["hub"])
 
 
 def mrr_trend(spark: SparkSession, root: str, as_of: str = DEFAULT_RUN_DATE) -> DataFrame:
@@ -58,7 +58,7 @@ def monthly_mrr_by_hub(spark: SparkSession, root: str, as_of: str = DEFAULT_RUN_
 
 
 def revenue_per_customer(spark: SparkSession, root: str, as_of: str = DEFAULT_RUN_DATE) -> DataFrame:
-    return daily.revenue_per_customer(fact_subscription_metrics(spark, root, as_of),
+    return daily.revenue_per_customer(latest_fact(spark, root, as_of),
                                       dim_customers(spark, root, as_of))
 
 
@@ -83,6 +83,14 @@ def recent_fact(spark: SparkSession, root: str, as_of: str, from_date: str) -> D
     return fact.filter(F.col("metric_date") >= F.to_date(F.lit(from_date)))
 
 
+def latest_fact(spark: SparkSession, root: str, as_of: str) -> DataFrame:
+    """The daily fact's rows of its latest day, without building the days before it."""
+    groups = fact_groups(spark, root, as_of)
+    day = daily.last_fact_day(groups, as_of) or dt.date.fromisoformat(as_of)
+    before = (day - dt.timedelta(days=1)).isoformat()  # for the 1-day lag
+    return daily.fact_subscription_metrics(groups, day.isoformat(), before).filter(F.col("metric_date") == F.lit(day))
+
+
 def previous_month_start(as_of: str) -> str:
     d = dt.date.fromisoformat(as_of).replace(day=1)
     return (d - dt.timedelta(days=1)).replace(day=1).isoformat()

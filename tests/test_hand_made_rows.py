@@ -125,3 +125,12 @@ def test_one_broken_check_leaves_the_others(spark, tmp_path):
     got = ops_jobs.run_declared_tests(spark, {"t": (table, checks)}, str(tmp_path / "failures")).collect()
     assert {(r.column_name, r.test, r.failures, r.status) for r in got} == {
         ("a", "not_null", 1, "fail"), ("missing", "not_null", None, "error"), ("a", "unique", 1, "fail")}
+
+
+def test_latest_fact_day_may_lie_long_before_the_run_date(spark):
+    dims = {name: "x" for name in daily.FACT_DIMS}
+    rows = [("a", d("2023-02-01"), d("2023-06-10"), 10.0), ("b", d("2023-05-01"), None, -3.0)]
+    groups = spark.createDataFrame(rows, "customer_id string, start date, end date, monthly_revenue double").withColumns(
+        {name: F.lit(value) for name, value in dims.items()})
+    fact = daily.fact_subscription_metrics(groups, AS_OF)
+    assert daily.last_fact_day(groups, AS_OF) == fact.agg(F.max("metric_date")).first()[0] == d("2023-06-09")
