@@ -51,7 +51,7 @@ def _sorted_links(rows: DataFrame, length: int, least: float, passes: int, windo
             linked = np.flatnonzero(root != np.arange(len(root)))
             yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[root[linked]])], ["a", "b"])
 
-    ordered = (rows.select("id", "vector", "label").mapInArrow(keyed, "pass int, label long, key binary, id long, vector array<double>")
+    ordered = (rows.select("id", "vector", "label").mapInArrow(keyed, f"pass int, label long, key binary, id long, vector {dict(rows.dtypes)['vector']}")
                .repartitionByRange(shuffle_partitions(rows.sparkSession), "pass", "label", "key", "id")
                .sortWithinPartitions("pass", "label", "key", "id"))
     return ordered.mapInArrow(compared, "a long, b long").distinct()
@@ -72,7 +72,7 @@ def _roots(n: int, pairs: np.ndarray) -> np.ndarray:
 
 
 def _link_counts(members: DataFrame, length: int, least: float) -> DataFrame:
-    """How many other vectors of its group each vector is similar to.
+    """How many other vectors of its group each vector is similar to, copies counted.
 
     A group is cut into parts; each task compares two parts of one group.
     """
@@ -83,12 +83,12 @@ def _link_counts(members: DataFrame, length: int, least: float) -> DataFrame:
     def run(table: pa.Table) -> pa.Table:
         vectors = matrix(table["vector"], length)
         unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
-        part, ids = table["part"].to_numpy(), table["id"].to_numpy()
+        part, ids, copies = (table[name].to_numpy() for name in ("part", "id", "copies"))
         a, b = part == part.min(), part == part.max()
         close = unit[a] @ unit[b].T >= least
         if part.min() == part.max():
-            return pa.table({"id": ids, "n": close.sum(axis=1) - 1})
-        return pa.table({"id": np.concatenate([ids[a], ids[b]]), "n": np.concatenate([close.sum(axis=1), close.sum(axis=0)])})
+            return pa.table({"id": ids, "n": close @ copies - 1})
+        return pa.table({"id": np.concatenate([ids[a], ids[b]]), "n": np.concatenate([close @ copies[b], copies[a] @ close])})
 
     pairs = placed.groupBy("root", F.least("part", "other").alias("a"), F.greatest("part", "other").alias("b"))
     return pairs.applyInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n_links"))
@@ -98,10 +98,10 @@ def near_copies(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "e
                 least: float = 0.98, passes: int = PASSES, window: int = WINDOW) -> DataFrame:
     """Group vectors of equal label whose cosine is at least ``least``.
 
-    Every pass sorts the vectors of a label by the signs of random
-    projections and compares each with the ``window`` next ones.  Links found
-    in any pass are followed to groups; the links within each group are then
-    counted exactly.
+    Equal vectors of a label are compared as one.  Every pass sorts the
+    different vectors of a label by the signs of random projections and
+    compares each with the ``window`` next ones.  Links found in any pass are
+    followed to groups; the links within each group are then counted exactly.
 
     Returns the id column, ``n_links`` (other vectors linked directly),
     ``component_id`` (the smallest id reachable by links) and ``kept`` (the
@@ -113,9 +113,17 @@ def near_copies(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "e
     labelled = vectors.select(id_col, vector_col, F.when(F.col(label_col).isNotNull(), F.xxhash64(label_col)).alias("label")).where("label IS NOT NULL")
     rows, length = usable_vectors(labelled, id_col, vector_col, "label")
     rows = saved(rows.dropDuplicates(["id"]), "vectors")
-    groups = saved(components(saved(_sorted_links(rows, length, least, passes, window), "links")), "groups")
-    counts = _link_counts(rows.join(groups, F.col("id") == F.col("node")).select("id", "root", "vector"), length, least)
-    found = groups.join(counts, F.col("node") == F.col("id")).select("node", "root", "n_links")
+    different = saved(rows.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "vectors")
+    groups = saved(components(saved(_sorted_links(different, length, least, passes, window), "links")), "groups")
+    linked = different.join(groups, F.col("id") == F.col("node"))
+    counts = _link_counts(linked.select("id", "root", "vector", "copies"), length, least)
+    repeated = different.where("copies > 1")
+    alone = repeated.join(groups, F.col("id") == F.col("node"), "left_anti").select("id", F.col("id").alias("root"), (F.col("copies") - 1).alias("n_links"))
+    firsts = saved(counts.join(groups, F.col("id") == F.col("node")).select("id", "root", "n_links").unionByName(alone), "groups")
+    others = (rows.join(repeated.select("label", "vector", F.col("id").alias("first")), ["label", "vector"]).where("id <> first")
+              .select(F.col("id").alias("node"), "first"))
+    found = firsts.withColumnRenamed("id", "node").unionByName(
+        others.join(firsts, F.col("first") == F.col("id")).select("node", "root", "n_links"))
     component = F.coalesce("root", id_col)
     return (vectors.select(F.col(id_col).cast("long").alias(id_col)).join(found, F.col(id_col) == F.col("node"), "left")
             .select(id_col, F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"),

@@ -16,7 +16,7 @@ from revlens.llm.vectors import matrix, usable_vectors
 #: Vectors from which rotation and radius are learned.
 TRAINING_VECTORS = 4000
 #: Vectors and queries that meet in one task.
-BLOCK_VECTORS, BLOCK_QUERIES = 16_384, 4_096
+BLOCK_VECTORS, BLOCK_QUERIES = 16_384, 16_384
 #: Bits of a code's substrings; each substring has an index of its own.
 SUBSTRING_BITS = 16
 _ONES = np.array([bin(i).count("1") for i in range(1 << SUBSTRING_BITS)], np.uint8)

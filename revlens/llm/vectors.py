@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 
 def usable(column: str) -> Column:
@@ -19,15 +20,18 @@ def usable_vectors(df: DataFrame, id_col: str, vector_col: str, *columns: str) -
     """The vectors that take part, as ``id``, ``vector`` and ``columns``, and their length.
 
     Vectors of another length than the most common one take no part either.
+    Single-precision vectors stay so until ``matrix`` widens them, as they are
+    shuffled often.
     """
+    number = "float" if isinstance(df.schema[vector_col].dataType.elementType, FloatType) else "double"
     rows = df.where(usable(vector_col) & F.col(id_col).isNotNull()).select(
-        F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"), *columns)
+        F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast(f"array<{number}>").alias("vector"), *columns)
     common = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
     length = common["n"] if common else 0
     return rows.where(F.size("vector") == length), length
 
 
 def matrix(column: pa.ChunkedArray | pa.Array, length: int) -> np.ndarray:
-    """A list column as a matrix with one row per vector."""
+    """A list column as a double-precision matrix with one row per vector."""
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, length)
+    return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64, copy=False).reshape(-1, length)

@@ -63,3 +63,10 @@ def test_near_copies_equal_those_of_all_pairs(spark, monkeypatch, block):
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert vector_search.nearest(none).count() == 0 and vector_dedup.near_copies(none).count() == 0
+
+
+def test_equal_vectors_link_with_each_other_and_with_near_ones(spark):
+    same, near, far = [1.0, 0.0, 0.0], [1.0, 0.01, 0.0], [0.0, 0.0, 1.0]
+    rows = [(i, v, 0, "x", "y") for i, v in enumerate([far] * 3 + [same] * 200 + [near])]
+    got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in vector_dedup.near_copies(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {i: (2, 0, i == 0) if i < 3 else (200, 3, i == 3) for i in range(204)}
