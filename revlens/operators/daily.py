@@ -20,7 +20,6 @@ rises from zero and leaves when it falls back to zero.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,13 +45,6 @@ def subscription_groups(subs: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def calendar(spark, start: str, end: str) -> DataFrame:
-    """One row per day from ``start`` to ``end`` inclusive (column ``metric_date``)."""
-    days = (dt.date.fromisoformat(end) - dt.date.fromisoformat(start)).days + 1
-    return spark.range(max(days, 0)).select(
-        F.date_add(F.to_date(F.lit(start)), F.col("id").cast("int")).alias("metric_date"))
-
-
 _EVENT_FIELDS = ["d_active", "d_mrr", "n_new", "new_mrr", "n_churned", "churned_mrr"]
 
 

@@ -12,25 +12,24 @@ from revlens.plans import inputs
 from revlens.session import new_run_dir
 from revlens.streaming import usage_merge, usage_stream
 
+#: Files that one micro-batch takes from a backlog.
+FILES_PER_BATCH = 200
+
 
 def streaming_customer_day_usage(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
     """Stream the usage events, maintain per-customer-day totals in an upserted
     table, and return the table's current rows once the stream has caught up."""
     state_dir = state_dir or new_run_dir(spark, "customer_day_usage")
-    stream = usage_stream.read_usage_stream(spark, root, "usage_events.parquet")
-    query = usage_stream.run_to_table(usage_stream.customer_day_usage(stream), f"{state_dir}/table",
-                                      f"{state_dir}/checkpoint")
-    usage_stream.drain(query)
+    stream = usage_stream.read_usage_stream(spark, root, "usage_events.parquet", FILES_PER_BATCH)
+    usage_stream.catch_up(usage_stream.customer_day_usage(stream), f"{state_dir}/table", f"{state_dir}/checkpoint")
     return usage_stream.read_upserted(spark, f"{state_dir}/table", ["customer_id", "event_date"])
 
 
 def streaming_feature_daily_usage(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
     """Streaming sessions and distinct customers per feature and day."""
     state_dir = state_dir or new_run_dir(spark, "feature_daily_usage")
-    stream = usage_stream.read_usage_stream(spark, root, "usage_events.parquet")
-    query = usage_stream.run_to_table(usage_stream.feature_customer_day(stream), f"{state_dir}/table",
-                                      f"{state_dir}/checkpoint")
-    usage_stream.drain(query)
+    stream = usage_stream.read_usage_stream(spark, root, "usage_events.parquet", FILES_PER_BATCH)
+    usage_stream.catch_up(usage_stream.feature_customer_day(stream), f"{state_dir}/table", f"{state_dir}/checkpoint")
     return usage_stream.feature_daily_usage(spark, f"{state_dir}/table")
 
 

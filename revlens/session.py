@@ -24,6 +24,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
@@ -33,9 +35,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def shared_dir(spark: SparkSession) -> str:
     """Return the cluster-shared folder for checkpoints and job state.
 
-    Uses the folder the cluster names in ``spark.checkpoint.dir``.  Only when
-    the session names none (local runs, tests) is one set, under the
-    session's warehouse folder.
+    Uses the folder the cluster names in ``spark.checkpoint.dir``.  A local
+    session that names none gets one under its warehouse folder; on a cluster
+    that folder may be the driver's own disk, so naming none is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -43,6 +45,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     folder = f"{warehouse}/_revlens_state"
     spark.sparkContext.setCheckpointDir(folder)

@@ -24,7 +24,7 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def committed_versions(spark: SparkSession, table: str) -> list[str]:
+def committed_versions(spark: SparkSession, table: str, prefix: str = "v=") -> list[str]:
     """Names of committed version folders of ``table``, in ascending order."""
     fs, p, jvm = _fs(spark, table)
     if not fs.exists(p):
@@ -33,7 +33,7 @@ def committed_versions(spark: SparkSession, table: str) -> list[str]:
     for status in fs.listStatus(p):
         if status.isDirectory():
             name = status.getPath().getName()
-            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            if name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
                 names.append(name)
     return sorted(names)
 
@@ -77,11 +77,6 @@ def write_version(df: DataFrame, table: str, partition_by: list[str] | None = No
     return path
 
 
-def read_current(spark: SparkSession, table: str, fmt: str = "parquet") -> DataFrame | None:
-    path = current_version(spark, table)
-    return spark.read.format(fmt).load(path) if path else None
-
-
 def write_mart(df: DataFrame, table: str, partition_by: list[str] | None = None,
                cluster_by: list[str] | None = None) -> str:
     """Replace a mart: write it as a new committed version, laid out by

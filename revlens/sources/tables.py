@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from revlens.sources import storage
+
 # Declared input schemas, one DDL string per source table.
 SCHEMAS: dict[str, str] = {
     "customers": (
@@ -80,16 +82,12 @@ def conform(df: DataFrame, name: str) -> DataFrame:
 
 
 def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read source table ``name`` stored as Parquet at ``{root}/{name}.parquet``."""
-    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
-    return conform(df, name)
-
-
-def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet table (a mart or any other folder of Parquet files)."""
-    return spark.read.parquet(path)
-
+    """Read source table ``name`` from ``{root}/{name}.parquet`` or, without that, ``{root}/{name}.csv``.
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read headed CSV files with an explicit schema (never inferred)."""
-    return spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE").csv(path)
+    CSV files have a header; their columns are found by name and cast to the
+    declared types, and an empty field is NULL.
+    """
+    path = f"{root.rstrip('/')}/{name}"
+    if not storage.exists(spark, f"{path}.parquet") and storage.exists(spark, f"{path}.csv"):
+        return conform(spark.read.option("header", True).csv(f"{path}.csv"), name)
+    return conform(spark.read.parquet(f"{path}.parquet"), name)

@@ -3,8 +3,8 @@
 Events are delivered at least once, in any lateness.  A streaming
 ``dropDuplicates`` on the event id keeps one copy even when copies arrive in
 different micro-batches; no watermark is set because late rows must still
-count, so the de-duplication state holds every event id (use the RocksDB
-state store provider for large streams).  Aggregates run in update mode and
+count, so the de-duplication state holds every event id (``build_session``
+keeps state in RocksDB, outside the heap).  Aggregates run in update mode and
 each micro-batch's changed rows are upserted into a table (see
 ``upsert_sink``); the checkpoint makes a restart resume without losing or
 double counting rows.
@@ -14,9 +14,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from revlens.operators.staging import clean_usage_rows
+from revlens.sources import storage
 from revlens.sources.tables import conform, schema_of
 
 
@@ -60,26 +61,31 @@ def upsert_sink(table: str):
 
 
 def read_upserted(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
-    """The current rows of an upserted table: the latest batch's row per key."""
-    df = spark.read.parquet(table)
+    """The current rows of an upserted table: the latest committed batch's row per key."""
+    table = table.rstrip("/")
+    batches = [f"{table}/{name}" for name in storage.committed_versions(spark, table, "batch=")]
+    df = spark.read.option("basePath", table).parquet(*batches)
     values = [c for c in df.columns if c not in keys and c != "batch"]
     latest = df.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("r"))
     return latest.select(*keys, *[F.col(f"r.{c}").alias(c) for c in values])
 
 
-def run_to_table(stream: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
-    """Start an update-mode query that upserts into ``table``."""
+def _upserting(stream: DataFrame, table: str, checkpoint: str) -> DataStreamWriter:
     return (stream.writeStream.outputMode("update")
-            .option("checkpointLocation", checkpoint)
-            .foreachBatch(upsert_sink(table)).start())
+            .option("checkpointLocation", checkpoint).foreachBatch(upsert_sink(table)))
+
+
+def run_to_table(stream: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
+    """Start an update-mode query that upserts into ``table`` until it is stopped."""
+    return _upserting(stream, table, checkpoint).start()
+
 
+def catch_up(stream: DataFrame, table: str, checkpoint: str) -> None:
+    """Upsert what has arrived by now into ``table`` and return (for scheduled runs).
 
-def drain(query: StreamingQuery) -> None:
-    """Process everything available, then stop (for scheduled catch-up runs)."""
-    try:
-        query.processAllAvailable()
-    finally:
-        query.stop()
+    Files that arrive meanwhile wait for the next run.
+    """
+    _upserting(stream, table, checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
 def feature_daily_usage(spark: SparkSession, table: str) -> DataFrame:

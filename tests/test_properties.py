@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import shutil
 
 import numpy as np
 import pandas as pd
@@ -290,8 +291,9 @@ def test_streaming_restart_counts_cross_batch_copies_once(spark, tmp_path):
     q.processAllAvailable()
     q.stop()
     stream = usage_stream.read_usage_stream(spark, str(flat), "events-*.parquet", max_files_per_trigger=1)
-    q = usage_stream.run_to_table(usage_stream.customer_day_usage(stream), f"{state}/table", f"{state}/ck")
-    usage_stream.drain(q)
+    half_written = tmp_path / "state" / "table" / "batch=000000009999"
+    shutil.copytree(tmp_path / "state" / "table" / "batch=000000000000", half_written, ignore=shutil.ignore_patterns("*_SUCCESS*"))
+    usage_stream.catch_up(usage_stream.customer_day_usage(stream), f"{state}/table", f"{state}/ck")
     got = usage_stream.read_upserted(spark, f"{state}/table", ["customer_id", "event_date"])
     batch = usage_stream.customer_day_usage(inputs.raw(spark, root, "usage_events"))
     cols = ["customer_id", "event_date", "sessions", "total_pages", "total_api_calls", "high_engagement_sessions"]
@@ -327,3 +329,11 @@ def test_whole_history_equals_extract_by_extract(spark, tmp_path):
     a = stepwise.select(cols).toPandas().sort_values(["customer_id", "valid_from"]).reset_index(drop=True)
     b = whole.select(cols).toPandas().sort_values(["customer_id", "valid_from"]).reset_index(drop=True)
     pd.testing.assert_frame_equal(a, b, check_dtype=False)
+
+
+def test_sources_are_read_from_csv_where_there_is_no_parquet(spark, tmp_path):
+    raw = inputs.raw(spark, data_dir("odd"), "subscriptions")
+    raw.write.options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(str(tmp_path / "subscriptions.csv"))
+    from_csv = inputs.raw(spark, str(tmp_path), "subscriptions")
+    assert from_csv.schema == raw.schema and raw.count() == from_csv.count()
+    assert raw.exceptAll(from_csv).count() == 0
