@@ -37,7 +37,8 @@ class PrefixTree:
         while True:
             node.smallest, node.deepest = min(node.smallest, size), max(node.deepest, len(elements))
             if not len(elements):
-                node.size, node.name = size, name
+                if node.size is None or size < node.size:  # of sets that end here, the smallest is the easiest to match
+                    node.size, node.name = size, name
                 return
             child = node.below.get(int(elements[0]))
             if child is None:
