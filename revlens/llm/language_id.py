@@ -4,18 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.llm.tables import saved
 
 #: Characters in an n-gram; four 16-bit characters fill a 64-bit key exactly.
 ORDER = 4
-#: The most frequent n-grams of each language that its model keeps.
-MODEL_NGRAMS = 100_000
+#: N-grams times languages that are fitted and shared at a time; larger models are applied part by part.
+PART_COSTS = 2_000_000
 UNKNOWN = "und"
 _DISCOUNT = 0.75
 _CHARACTERS = 1 << 19
@@ -93,27 +96,27 @@ def _parts(texts: list[str | None]) -> Iterator[slice]:
 
 
 @dataclass
-class CharacterModels:
+class ModelPart:
     """Interpolated Kneser-Ney models of several languages in sorted arrays.
 
     ``keys[k]`` are the (k + 1)-grams seen in any language, ``costs[k]`` their
     negative log probability in each language; ``contexts[k]`` and
     ``steps[k]`` hold what it costs to fall back from a context to a shorter
-    one.  ``usual`` and ``spread`` are the mean cost of a character in each
-    language's own text and its deviation.
+    one.  A part judges the n-grams whose last character but one is from
+    ``first`` to ``last``: all that they fall back to has that character too,
+    except for single characters, which every part holds.
     """
 
-    langs: list[str]
+    first: int
+    last: int
     keys: list[np.ndarray]
     costs: list[np.ndarray]
     contexts: list[np.ndarray]
     steps: list[np.ndarray]
-    usual: np.ndarray
-    spread: np.ndarray
 
     def character_costs(self, keys: np.ndarray) -> np.ndarray:
         """Negative log probability of each n-gram's last character, one column per language."""
-        cost = np.zeros((len(keys), len(self.langs)), np.float32)
+        cost = np.zeros((len(keys), self.costs[0].shape[1]), np.float32)
         left = np.arange(len(keys))
         for k in range(len(self.keys) - 1, -1, -1):
             mine = keys[left] & np.uint64((1 << 16 * (k + 1)) - 1)
@@ -130,52 +133,93 @@ class CharacterModels:
         return cost
 
 
-def fit_models(counts: dict[str, tuple[np.ndarray, np.ndarray]]) -> CharacterModels:
-    """Fit models from each language's n-gram keys and counts."""
-    langs = sorted(counts)
-    grams = np.unique(np.concatenate([counts[lang][0] for lang in langs]))
-    n = np.zeros((len(grams), len(langs)))
-    for j, lang in enumerate(langs):
-        n[np.searchsorted(grams, counts[lang][0]), j] = counts[lang][1]
-    levels = [(grams, n)]
-    for k in range(ORDER - 1, 0, -1):  # shorter n-grams count the different characters seen before them
+@dataclass
+class CharacterModels:
+    """The shared parts of the languages' models.
+
+    ``usual`` and ``spread`` are the mean cost of a character in each
+    language's labelled texts and its deviation, as if that place in the text
+    had not been learned from.
+    """
+
+    langs: list[str]
+    parts: list[Broadcast]
+    usual: np.ndarray
+    spread: np.ndarray
+
+
+def _by_language(rows: pd.DataFrame, langs: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys of ``lang``, ``key``, ``n`` rows, and their counts with one column per language."""
+    keys, place = np.unique(rows["key"].to_numpy().view(np.uint64), return_inverse=True)
+    n = np.zeros((len(keys), len(langs)))
+    n[place, np.searchsorted(langs, rows["lang"].to_numpy().astype(str))] = rows["n"]
+    return keys, n
+
+
+def fit_part(first: int, last: int, grams: tuple[np.ndarray, np.ndarray], letters: tuple[np.ndarray, np.ndarray]) -> tuple[ModelPart, np.ndarray]:
+    """Fit a part from its n-grams' counts and, for all single characters, how many different ones come before them.
+
+    Also returns what each n-gram would cost with one of its occurrences left out.
+    """
+    levels = [grams]
+    for k in range(ORDER - 1, 1, -1):  # shorter n-grams count the different characters seen before them
         keys, place = np.unique(levels[0][0] & np.uint64((1 << 16 * k) - 1), return_inverse=True)
-        before = np.zeros((len(keys), len(langs)))
+        before = np.zeros((len(keys), grams[1].shape[1]))
         np.add.at(before, place, levels[0][1] > 0)
         levels.insert(0, (keys, before))
-    chance = np.full((1, len(langs)), 1 / 0x10000)
+    levels.insert(0, letters)
+    chance = without = np.full((1, grams[1].shape[1]), 1 / 0x10000)
     shorter = np.zeros(1, np.uint64)
     costs, contexts, steps = [], [], []
     for k, (keys, seen) in enumerate(levels):
         context, place = np.unique(keys >> np.uint64(16), return_inverse=True)
-        total, kinds = np.zeros((2, len(context), len(langs)))
+        total, kinds = np.zeros((2, len(context), seen.shape[1]))
         np.add.at(total, place, seen)
         np.add.at(kinds, place, seen > 0)
         step = np.where(total > 0, _DISCOUNT * kinds / np.maximum(total, 1), 1.0)
-        below = chance[np.searchsorted(shorter, keys & np.uint64((1 << 16 * k) - 1))]
-        chance = np.maximum(seen - _DISCOUNT, 0) / np.maximum(total, 1)[place] + step[place] * below
+        at = np.searchsorted(shorter, keys & np.uint64((1 << 16 * k) - 1))
+        below = step[place] * chance[at]
+        without = np.where(seen > 1, np.maximum(seen - 1 - _DISCOUNT, 0) / np.maximum(total - 1, 1)[place] + below,
+                           np.where(total > 1, step, 1.0)[place] * without[at])
+        chance = np.maximum(seen - _DISCOUNT, 0) / np.maximum(total, 1)[place] + below
         shorter = keys
         costs.append(-np.log(chance).astype(np.float32))
         contexts.append(context)
         steps.append(-np.log(step).astype(np.float32))
-    weight = n / n.sum(axis=0)
-    usual = (weight * costs[-1]).sum(axis=0)
-    spread = np.sqrt((weight * (costs[-1] - usual) ** 2).sum(axis=0))
-    return CharacterModels(langs, [k for k, _ in levels], costs, contexts, steps, usual, spread)
+    return ModelPart(first, last, [k for k, _ in levels], costs, contexts, steps), -np.log(without)
 
 
 def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> CharacterModels | None:
-    """Learn one model per language from all labelled texts; None if there are none.
+    """Learn one model per language from all n-grams of all labelled texts; None if there are none.
 
-    Counts cover every text.  Each model keeps its ``MODEL_NGRAMS`` most
-    frequent n-grams, which bounds what reaches the driver.
+    The models grow with the texts.  They are fitted and shared in parts of
+    about ``PART_COSTS``, so the driver holds one part at a time.
     """
-    counts = saved(ngram_counts(labelled, text_col, lang_col), "ngrams")
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "key"))
-    kept = counts.withColumn("place", place).where(F.col("place") <= MODEL_NGRAMS).select("lang", "key", "n").toPandas()
-    if not len(kept):
+    counts = saved(ngram_counts(labelled, text_col, lang_col), "ngrams").withColumn("middle", F.expr("shiftrightunsigned(key, 16) & 65535"))
+    pairs = counts.select("lang", F.expr("key & 4294967295").alias("pair")).distinct()
+    letters = pairs.groupBy("lang", F.expr("pair & 65535").alias("key")).agg(F.count("*").alias("n")).toPandas()
+    if not len(letters):
         return None
-    return fit_models({lang: (g["key"].to_numpy().view(np.uint64), g["n"].to_numpy()) for lang, g in kept.groupby("lang")})
+    langs = sorted(set(letters["lang"]))
+    ranges: list[list[int]] = []
+    size = 0
+    for middle, n in counts.groupBy("middle").agg(F.count("*")).orderBy("middle").collect():  # one row per character
+        size += n * len(langs)
+        if not ranges or size > PART_COSTS:
+            ranges.append([middle, middle])
+            size = n * len(langs)
+        ranges[-1][1] = middle
+    ranges[0][0], ranges[-1][1] = 0, 0xFFFF
+    for one, following in zip(ranges, ranges[1:]):
+        one[1] = following[0] - 1
+    parts, sums = [], np.zeros((3, len(langs)))
+    for first, last in ranges:
+        grams = _by_language(counts.where(F.col("middle").between(first, last)).select("lang", "key", "n").toPandas(), langs)
+        part, cost = fit_part(first, last, grams, _by_language(letters, langs))
+        sums += [(grams[1] * cost ** power).sum(axis=0) for power in range(3)]
+        parts.append(labelled.sparkSession.sparkContext.broadcast(part))
+    usual = sums[1] / sums[0]
+    return CharacterModels(langs, parts, usual, np.sqrt(np.maximum(sums[2] / sums[0] - usual ** 2, 0)))
 
 
 def identify(docs: DataFrame, models: CharacterModels | None, id_col: str = "doc_id", text_col: str = "text",
@@ -192,36 +236,56 @@ def identify(docs: DataFrame, models: CharacterModels | None, id_col: str = "doc
     texts without a letter, or when nothing was learned), ``score`` and
     ``accepted``, one row per input row.  Other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(models)  # bounded by MODEL_NGRAMS for each language
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    if models is None:
+        return rows.select(F.col("id").alias(id_col), F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(False).alias("accepted"))
+    rows = rows.withColumn("row", F.monotonically_increasing_id())
+    if len(models.parts) > 1:
+        rows = saved(rows, "texts")  # every part reads the same row numbers
+    costs = reduce(DataFrame.unionByName, [_text_costs(rows, part) for part in models.parts])
+    if len(models.parts) > 1:
+        sums = F.array(*[F.sum(F.get("costs", F.lit(j))) for j in range(len(models.langs))])
+        costs = costs.groupBy("row").agg(F.first("id").alias("id"), F.sum("n").alias("n"), sums.alias("costs"))
+    langs, usual, spread = models.langs, models.usual, models.spread
+
+    def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n = batch.column(1).to_numpy()
+            mean = batch.column(2).flatten().to_numpy().reshape(-1, len(langs)) / np.maximum(n, 1)[:, None]
+            best = mean.argmin(axis=1)
+            lowest = mean[np.arange(len(best)), best]
+            score = 1 / np.exp((lowest[:, None] - mean) * np.sqrt(n)[:, None]).sum(axis=1)
+            limit = usual[best] * (1 + tolerance) + deviations * spread[best] / np.sqrt(np.maximum(n, 1))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([langs[b] if some else UNKNOWN for b, some in zip(best, n > 0)], pa.string()),
+                 pa.array(np.where(n > 0, score, 0.0)), pa.array((n > 0) & (lowest <= limit))], [id_col, "lang_pred", "score", "accepted"])
+
+    return costs.select("id", "n", "costs").mapInArrow(judged, f"`{id_col}` {dict(rows.dtypes)['id']}, lang_pred string, score double, accepted boolean")
+
 
+def _text_costs(rows: DataFrame, shared: Broadcast) -> DataFrame:
+    """Per row: how many of its n-grams a part of the models judges, and their cost in each language."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
         for batch in batches:
             texts = batch.column(1).to_pylist()
             for part in _parts(texts):
-                found = _judged(model, texts[part], tolerance, deviations)
-                yield pa.RecordBatch.from_arrays([batch.column(0)[part.start:part.stop], *found], [id_col, "lang_pred", "score", "accepted"])
+                n, sums = _summed(shared.value, texts[part])
+                costs = pa.ListArray.from_arrays(pa.array(np.arange(len(n) + 1) * sums.shape[1], pa.int32()), pa.array(sums.ravel()))
+                yield pa.RecordBatch.from_arrays([batch.column(0)[part], batch.column(2)[part], pa.array(n), costs], ["id", "row", "n", "costs"])
 
-    rows = docs.select(id_col, F.col(text_col).alias("_text"))
-    return rows.mapInArrow(run, f"`{id_col}` {rows.dtypes[0][1]}, lang_pred string, score double, accepted boolean")
+    return rows.mapInArrow(run, f"id {dict(rows.dtypes)['id']}, row long, n long, costs array<double>")
 
 
-def _judged(model: CharacterModels | None, texts: list[str | None], tolerance: float, deviations: float) -> list[pa.Array]:
-    if model is None:
-        return [pa.array([UNKNOWN] * len(texts)), pa.array([0.0] * len(texts)), pa.array([False] * len(texts))]
+def _summed(model: ModelPart, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     keys, ends = ngram_keys(texts)
-    sums = np.zeros((len(ends) + 1, len(model.langs)))
+    middle = keys >> np.uint64(16) & np.uint64(0xFFFF)
+    mine = (middle >= model.first) & (middle <= model.last)
+    keys, ends = keys[mine], np.concatenate([[0], np.cumsum(mine)])[np.concatenate([[0], ends])]
+    sums = np.zeros((len(ends), model.costs[0].shape[1]))
     for start in range(0, len(keys), _CHARACTERS):  # one long text may fill several rounds
         different, place = np.unique(keys[start:start + _CHARACTERS], return_inverse=True)
         part = model.character_costs(different)[place]
-        cuts = np.clip(np.concatenate([[0], ends]) - start, 0, len(part))
+        cuts = np.clip(ends - start, 0, len(part))
         running = np.concatenate([np.zeros((1, part.shape[1])), np.cumsum(part, axis=0, dtype=np.float64)])
         sums[1:] += running[cuts[1:]] - running[cuts[:-1]]
-    n = np.diff(np.concatenate([[0], ends]))
-    mean = sums[1:] / np.maximum(n, 1)[:, None]
-    best = mean.argmin(axis=1)
-    lowest = mean[np.arange(len(best)), best]
-    score = 1 / np.exp((lowest[:, None] - mean) * np.sqrt(n)[:, None]).sum(axis=1)
-    limit = model.usual[best] * (1 + tolerance) + deviations * model.spread[best] / np.sqrt(np.maximum(n, 1))
-    return [pa.array([model.langs[b] if some else UNKNOWN for b, some in zip(best, n > 0)]),
-            pa.array(np.where(n > 0, score, 0.0)), pa.array((n > 0) & (lowest <= limit))]
+    return np.diff(ends), sums[1:]
