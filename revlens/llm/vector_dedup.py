@@ -1,4 +1,4 @@
-"""Near copies among embeddings, by sorted projection passes."""
+"""Near copies among embeddings, compared in cells of random projections."""
 
 from __future__ import annotations
 
@@ -6,55 +6,74 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from revlens.llm.tables import components, saved, shuffle_partitions
+from revlens.llm.tables import components, saved
 from revlens.llm.vectors import matrix, usable_vectors
 
-PASSES, BITS, WINDOW = 16, 64, 64
+#: Vectors of a label that share a cell on average, and how likely a similar pair may miss each other in all passes.
+CELL, MISSED = 1024, 1e-6
+_ROWS = 512
 #: Vectors of one group that a task compares at a time.
 BLOCK = 4096
 
 
-def _passes(length: int, passes: int, bits: int) -> np.ndarray:
-    """Random directions of every pass; the same for the same arguments."""
-    return np.random.default_rng(0).normal(size=(passes, length, bits))
+def _passes_needed(bits: int, least: float) -> int:
+    """Passes after which vectors of cosine ``least`` have shared a cell of ``bits`` signs, but for ``MISSED``."""
+    together = (1 - np.arccos(np.clip(least, -1, 1)) / np.pi) ** bits
+    return 1 if together == 1 else int(np.ceil(np.log(MISSED) / np.log1p(-together)))
 
 
-def _sorted_links(rows: DataFrame, length: int, least: float, passes: int, window: int) -> DataFrame:
-    """Links (a, b) between similar vectors that lie near each other in a pass's order."""
-    directions = rows.sparkSession.sparkContext.broadcast(_passes(length, passes, BITS))
+def _cell_links(rows: DataFrame, length: int, least: float) -> DataFrame:
+    """Links (a, b) that connect all similar vectors which share a cell in any pass.
 
-    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            vectors = matrix(batch.column(1), length)
-            for number, random in enumerate(directions.value):
-                bits = np.packbits(vectors @ random > 0, axis=1)
-                keys = pa.array([x.tobytes() for x in bits], pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(bits), number, "i4")), batch.column(2), keys, batch.column(0), batch.column(1)], ["pass", "label", "key", "id", "vector"])
+    A cell holds the vectors of a label with equal signs in some random
+    projections.  Labels with more vectors use more signs and more passes.
+    """
+    bits = F.greatest(F.lit(0), F.ceil(F.log2(F.count("*") / CELL))).cast("int")
+    sizes = saved(rows.groupBy("label").agg(bits.alias("bits")), "labels")
+    most = sizes.agg(F.max("bits")).first()[0] or 0
+    needed = np.array([_passes_needed(b, least) for b in range(most + 1)])
+    directions = rows.sparkSession.sparkContext.broadcast(np.random.default_rng(0).normal(size=(needed.max(), length, most)))
 
-    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = None  # the end of the batch before
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            table = pa.Table.from_batches([batch] if before is None else [*before.to_batches(), batch])
-            before = table.slice(max(0, table.num_rows - window))
-            ids, unit = table["id"].to_numpy(), matrix(table["vector"], length)
-            unit = unit / np.linalg.norm(unit, axis=1)[:, None]
-            group = np.stack([table["pass"].to_numpy(), table["label"].to_numpy()])
-            pairs = [np.zeros((2, 0), np.int64)]
-            for step in range(1, min(window, len(ids) - 1) + 1):
-                close = (group[:, step:] == group[:, :-step]).all(axis=0) & (np.einsum("ij,ij->i", unit[step:], unit[:-step]) >= least)
-                at = np.flatnonzero(close)
-                pairs.append(np.stack([at, at + step]))
-            root = _roots(len(ids), np.concatenate(pairs, axis=1))
-            linked = np.flatnonzero(root != np.arange(len(root)))
-            yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[root[linked]])], ["a", "b"])
-
-    ordered = (rows.select("id", "vector", "label").mapInArrow(keyed, f"pass int, label long, key binary, id long, vector {dict(rows.dtypes)['vector']}")
-               .repartitionByRange(shuffle_partitions(rows.sparkSession), "pass", "label", "key", "id")
-               .sortWithinPartitions("pass", "label", "key", "id"))
-    return ordered.mapInArrow(compared, "a long, b long").distinct()
+            vectors, own = matrix(batch.column(2), length), batch.column(3).to_numpy()
+            for number, random in enumerate(directions.value):
+                at = np.flatnonzero(needed[own] > number)
+                signs = (vectors[at] @ random > 0) & (np.arange(most) < own[at, None])
+                cells = signs @ (1 << np.arange(most, dtype=np.int64))
+                mine = batch.take(pa.array(at))
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), number, "i4")), mine.column(1), pa.array(cells, pa.int64()), mine.column(0), mine.column(2)],
+                                                 ["pass", "label", "cell", "id", "vector"])
+
+    def compared(table: pa.Table) -> pa.Table:
+        ids, part, unit = table["id"].to_numpy(), table["part"].to_numpy(), matrix(table["vector"], length)
+        unit = unit / np.linalg.norm(unit, axis=1)[:, None]
+        a, b = np.flatnonzero(part == part.min()), np.flatnonzero(part == part.max())
+        root = np.arange(len(ids))
+        for start in range(0, len(a), _ROWS):
+            x, y = np.nonzero(unit[a[start:start + _ROWS]] @ unit[b].T >= least)
+            pairs = np.stack([a[start + x], b[y]])
+            pairs = pairs[:, pairs[0] != pairs[1]]
+            if pairs.shape[1]:
+                root = _roots(len(ids), np.concatenate([pairs, np.stack([np.arange(len(ids)), root])], axis=1))
+        linked = np.flatnonzero(root != np.arange(len(root)))
+        return pa.table({"a": ids[linked], "b": ids[root[linked]]})
+
+    placed = (rows.join(sizes, "label").select("id", "label", "vector", "bits")
+              .mapInArrow(run, f"pass int, label long, cell long, id long, vector {dict(rows.dtypes)['vector']}"))
+    return _block_pairs(placed, "pass", "label", "cell").applyInArrow(compared, "a long, b long").distinct()
+
+
+def _block_pairs(members: DataFrame, *group: str) -> GroupedData:
+    """Cut large groups into parts, and bring every two parts of a group together."""
+    large = members.groupBy(*group).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts")).where("parts > 1")
+    placed = members.join(large, list(group), "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    placed = placed.withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return placed.groupBy(*group, F.least("part", "other").alias("a"), F.greatest("part", "other").alias("b"))
 
 
 def _roots(n: int, pairs: np.ndarray) -> np.ndarray:
@@ -72,14 +91,7 @@ def _roots(n: int, pairs: np.ndarray) -> np.ndarray:
 
 
 def _link_counts(members: DataFrame, length: int, least: float) -> DataFrame:
-    """How many other vectors of its group each vector is similar to, copies counted.
-
-    A group is cut into parts; each task compares two parts of one group.
-    """
-    parts = members.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
-    placed = members.join(parts, "root").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
-    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-
+    """How many other vectors of its group each vector is similar to, copies counted."""
     def run(table: pa.Table) -> pa.Table:
         vectors = matrix(table["vector"], length)
         unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
@@ -90,17 +102,16 @@ def _link_counts(members: DataFrame, length: int, least: float) -> DataFrame:
             return pa.table({"id": ids, "n": close @ copies - 1})
         return pa.table({"id": np.concatenate([ids[a], ids[b]]), "n": np.concatenate([close @ copies[b], copies[a] @ close])})
 
-    pairs = placed.groupBy("root", F.least("part", "other").alias("a"), F.greatest("part", "other").alias("b"))
-    return pairs.applyInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n_links"))
+    return _block_pairs(members, "root").applyInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n_links"))
 
 
 def near_copies(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label",
-                least: float = 0.98, passes: int = PASSES, window: int = WINDOW) -> DataFrame:
+                least: float = 0.98) -> DataFrame:
     """Group vectors of equal label whose cosine is at least ``least``.
 
-    Equal vectors of a label are compared as one.  Every pass sorts the
-    different vectors of a label by the signs of random projections and
-    compares each with the ``window`` next ones.  Links found in any pass are
+    Equal vectors of a label are compared as one.  Every pass deals
+    the different vectors of a label into cells by the signs of random
+    projections and compares all pairs in a cell.  Links found in any pass are
     followed to groups; the links within each group are then counted exactly.
 
     Returns the id column, ``n_links`` (other vectors linked directly),
@@ -114,7 +125,7 @@ def near_copies(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "e
     rows, length = usable_vectors(labelled, id_col, vector_col, "label")
     rows = saved(rows.dropDuplicates(["id"]), "vectors")
     different = saved(rows.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "vectors")
-    groups = saved(components(saved(_sorted_links(different, length, least, passes, window), "links")), "groups")
+    groups = saved(components(saved(_cell_links(different, length, least), "links")), "groups")
     linked = different.join(groups, F.col("id") == F.col("node"))
     counts = _link_counts(linked.select("id", "root", "vector", "copies"), length, least)
     repeated = different.where("copies > 1")

@@ -60,6 +60,23 @@ def test_near_copies_equal_those_of_all_pairs(spark, monkeypatch, block):
     assert all(r.kept == (r.vec_id == r.component_id) for r in got) and linked.any()
 
 
+def test_twins_in_a_large_family_are_linked(spark):
+    rng = np.random.default_rng(4)
+
+    def beside(vectors, cosine):
+        noise = rng.normal(size=vectors.shape)
+        noise -= (noise * vectors).sum(axis=1)[:, None] * vectors
+        return cosine * vectors + (1 - cosine ** 2) ** 0.5 * noise / np.linalg.norm(noise, axis=1)[:, None]
+
+    family = beside(np.repeat(np.eye(64)[:1], 5000, axis=0), 0.96 ** 0.5)
+    vectors = np.concatenate([family, beside(family[:500], 0.981)]).astype("f4")
+    unit = vectors / np.linalg.norm(vectors.astype("f8"), axis=1)[:, None]
+    expected = (unit @ unit.T >= 0.98).sum(axis=1) - 1
+    rows = [(i, v, 0, "x", "y") for i, v in enumerate(vectors.tolist())]
+    got = {r.vec_id: r.n_links for r in vector_dedup.near_copies(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert [got[i] for i in range(len(rows))] == expected.tolist() and expected[5000:].all()
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert vector_search.nearest(none).count() == 0 and vector_dedup.near_copies(none).count() == 0
