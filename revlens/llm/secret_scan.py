@@ -10,26 +10,43 @@ from pyspark.ml.pipeline import Pipeline
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: A run of 12 or more key characters that holds a digit.
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{12,}"
 _SEPARATORS = r"[\x20\x09-\x0D]+"
 _NAMES_A_SECRET = "secret|token|passw|pwd|credential|auth|bearer|private|api_?-?key|access_?-?key"
+_KEY = "[A-Za-z0-9+/_-]"
+_NAME = rf"(?<!{_KEY})(?i:{_KEY}*?(?:{_NAMES_A_SECRET}){_KEY}*+)[\"'`\])]*+"
+_ASSIGNED = rf"{_NAME}\s*+[=:]++>?\s*+(?i:(?:bearer|basic)\s++)?[\"'`(\[]*+"
+#: What follows a name of a secret and = or :, up to the closing quote, the next such name or the end of the word.
+_VALUE = rf"(?!(?i:bearer|basic)(?:\s|$))(?!{_NAME}[=:])(?:(?<=\")[^\s\"]+(?=\")|(?<=')[^\s']+(?=')|\S+?(?=[\"'`)\],;.]*+(?:\s|$)|[&;,?][\"'{{]*+{_NAME}[=:]))"
+#: A value given to a secret, a run of 12 or more key characters that holds a digit, or a key with a known beginning.
+CANDIDATE = (rf"{_ASSIGNED}{_VALUE}|(?<!{_KEY})(?=[A-Za-z+/_-]*[0-9]){_KEY}{{12,}}"
+             rf"|(?<!{_KEY})(?:A[KS]IA[A-Z0-9]{{16}}|gh[pousr]_[A-Za-z0-9]{{36}}|xox[abprs]-[A-Za-z0-9-]{{10,}}|AIza[A-Za-z0-9_-]{{35}})(?!{_KEY})")
+#: Words that end with the name of a secret and = or :, so that the next word is its value.
+_ASSIGNS_NEXT = rf"{_NAME}\s*+[=:]++>?(?i:\s++(?:bearer|basic))?$"
 _NAMES_A_NUMBER = "commit|sha|md5|hash|digest|checksum|uuid|build|version|order|invoice|ticket|session|path|file"
 #: Labelled findings to learn from, and words in the dictionary that comes with them.
 TRAINING_ROWS, DICTIONARY_WORDS = 20_000, 1_000
-FEATURES = ["length", "transitions", "digits", "capitals", "different", "dictionary", "path", "names_secret", "names_number"]
+FEATURES = ["length", "transitions", "digits", "capitals", "different", "dictionary", "path", "names_secret", "names_number", "assigned", "marks"]
 
 
 def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *columns: str) -> DataFrame:
     """Every candidate in the whole texts: id, ``word`` (its place), ``value``, and the text just before it."""
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), *columns).where(F.col("text").rlike(CANDIDATE))
     words = rows.select("id", *columns, F.split("text", _SEPARATORS).alias("words"))
-    places = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: F.get("words", i).rlike(CANDIDATE))
+    near = lambda i: F.concat_ws(" ", F.get("words", i - 2), F.get("words", i - 1))
+    own = lambda i: F.get("words", i)
+
+    def complete(i: Column) -> Column:
+        """The word, after a name of a secret if the words before give it to one."""
+        ends = F.get("words", i - 1).rlike(r"(?i)[=:]>?$|^(?:bearer|basic)$") & near(i).rlike(_ASSIGNS_NEXT)
+        starts = own(i).rlike("^[=:]+>?[^=:>]") & F.get("words", i - 1).rlike(_NAME + "$")
+        return F.when(ends, F.concat(F.lit("secret="), own(i))).when(starts, F.concat(F.lit("secret"), own(i))).otherwise(own(i))
+
+    places = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: complete(i).rlike(CANDIDATE))
     found = words.select("id", *columns, "words", F.explode(places).alias("word"))
-    near = [F.get("words", F.col("word") + step) for step in (-2, -1)]
-    own = F.get("words", F.col("word"))
-    values = found.select("id", *columns, F.col("word").cast("long").alias("word"), own.alias("own"), F.concat_ws(" ", *near).alias("near"),
-                          F.posexplode(F.regexp_extract_all(own, F.lit(CANDIDATE), F.lit(0))).alias("part", "value"))
+    word = F.col("word")
+    values = found.select("id", *columns, word.cast("long").alias("word"), own(word).alias("own"), near(word).alias("near"),
+                          F.posexplode(F.regexp_extract_all(complete(word), F.lit(CANDIDATE), F.lit(0))).alias("part", "value"))
+    values = values.withColumn("value", F.regexp_replace("value", "^" + _ASSIGNED, ""))
     return values.withColumn("near", F.lower(F.concat_ws(" ", "near", F.expr("substring_index(own, value, 1)")))).drop("own")
 
 
@@ -50,6 +67,8 @@ def _features(found: DataFrame, dictionary: list[str]) -> DataFrame:
         "capitals": _share(F.regexp_count("value", F.lit("[A-Z]"))), "different": _share(F.size(F.array_distinct(F.split("value", "")))),
         "dictionary": _share(covered), "path": F.regexp_count("value", F.lit("[/_-]")),
         "names_secret": F.col("near").rlike(_NAMES_A_SECRET), "names_number": F.col("near").rlike(_NAMES_A_NUMBER),
+        "assigned": F.col("near").rlike(r"(?:secret|token|passw|pwd|credential|private|key)[a-z0-9_-]*[\"'`\])]*\s*[=:]"),
+        "marks": _share(F.regexp_count("value", F.lit("[^A-Za-z0-9]"))),
     }
     return found.withColumns({name: values[name].cast("double") for name in FEATURES})
 
