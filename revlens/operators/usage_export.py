@@ -55,7 +55,7 @@ def customers_by_us_state(usage: DataFrame) -> DataFrame:
     us = usage.filter(lower_trim("country") == "united states")
     st = upper_trim("state")
     return (us.select(st.alias("state"), "customer_id")
-            .filter(F.col("state").isin(US_STATES))
+            .filter(F.col("state").isin(*US_STATES))
             .groupBy("state").agg(F.count("customer_id").alias("customers")))
 
 
