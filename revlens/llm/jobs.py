@@ -7,12 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import byte_bpe, curve_shards, jaccard_join, language_id, line_dedup, mixing, token_files, vector_dedup, vector_search
+from revlens.llm import byte_bpe, curve_shards, jaccard_join, language_id, line_dedup, lm_scores, mixing, token_alignment, token_files, vector_dedup, vector_search, whitening
+from revlens.llm.tables import saved
 from revlens.session import new_run_dir
 
 #: Word-end tokenizer and the id that ends a document in its files.
 WORD_TOKENIZER, END_ID = "word_bpe_49k.json", 1
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
+BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -83,3 +85,24 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def vector_near_copies(spark: SparkSession, root: str) -> DataFrame:
     """The group of near copies that each vector belongs to."""
     return vector_dedup.near_copies(_embeddings(spark, root))
+
+
+def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """How probable each document is under a model of four fifths of them."""
+    docs = _documents(spark, root)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1, F.lit(False))
+    return lm_scores.score(docs, lm_scores.train(docs.where(~held_out))).withColumn("held_out", held_out)
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The vectors on their 32 strongest principal components, scaled to variance one."""
+    return whitening.whiten(_embeddings(spark, root), components=32)
+
+
+def tokenizer_agreement(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where a byte-level and a piece tokenizer agree on each document's tokens, and how usual the links between them are."""
+    files = [tokenizer_file(name, tokenizer_dir) for name in (BYTE_TOKENIZER, PIECE_TOKENIZER)]
+    aligned = saved(token_alignment.align(_documents(spark, root), *files), "aligned")
+    totals = token_alignment.with_link_totals(aligned, token_alignment.link_counts(aligned))
+    return totals.select("doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum",
+                         F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"))

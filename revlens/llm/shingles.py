@@ -16,14 +16,14 @@ def _odd(n: int, seed: int) -> np.ndarray:
     return np.random.default_rng(seed).integers(0, 1 << 63, n, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def _mix(x: np.ndarray) -> np.ndarray:
+def mix(x: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit values over all bits."""
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     return x ^ (x >> np.uint64(32))
 
 
-def _word_hashes(text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of texts that lie end to end, and how many words lie before each text's end."""
     inside = ~_SPACE[text]
     first = inside.copy()
@@ -40,7 +40,7 @@ def _word_hashes(text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nda
     powers = np.cumprod(np.full(lengths.max(), _odd(1, 1)[0]))
     within = np.arange(len(letters)) - np.repeat(starts, lengths)
     words = np.add.reduceat(letters * powers[within], starts)
-    return _mix(words + lengths.astype(np.uint64)), np.searchsorted(places, ends)
+    return mix(words + lengths.astype(np.uint64)), np.searchsorted(places, ends)
 
 
 def shingle_sets(texts: pa.Array, width: int = 5) -> list[np.ndarray]:
@@ -60,14 +60,14 @@ def shingle_sets(texts: pa.Array, width: int = 5) -> list[np.ndarray]:
             size += len(rows[stop])
             stop += 1
         part = rows[start:stop]
-        words, ends = _word_hashes(np.frombuffer(b"".join(part), np.uint8), np.cumsum([len(x) for x in part]))
+        words, ends = word_hashes(np.frombuffer(b"".join(part), np.uint8), np.cumsum([len(x) for x in part]))
         n = len(words) - width + 1
-        shingles = _mix(sum(words[i:i + n] * weights[i] for i in range(width))) if n > 0 else words[:0]
+        shingles = mix(sum(words[i:i + n] * weights[i] for i in range(width))) if n > 0 else words[:0]
         for a, b in zip(np.concatenate([[0], ends[:-1]]), ends):
             if b - a >= width:
                 sets.append(np.unique(shingles[a:b - width + 1]))
             elif b > a:
-                sets.append(_mix((words[a:b] * weights[:b - a]).sum(keepdims=True) + weights[width:] * np.uint64(b - a)))
+                sets.append(mix((words[a:b] * weights[:b - a]).sum(keepdims=True) + weights[width:] * np.uint64(b - a)))
             else:
                 sets.append(words[:0])
         start = stop
@@ -84,5 +84,5 @@ def signatures(shingles: np.ndarray, bands: int, rows: int) -> np.ndarray:
     least = np.full(bands * rows, np.iinfo(np.uint64).max)
     for start in range(0, len(shingles), 4096):
         least = np.minimum(least, (shingles[None, start:start + 4096] * factors).min(axis=1))
-    keys = (_mix(least).reshape(bands, rows) * _odd(rows, 4)).sum(axis=1)
-    return _mix(keys + np.arange(bands, dtype=np.uint64)).view(np.int64)
+    keys = (mix(least).reshape(bands, rows) * _odd(rows, 4)).sum(axis=1)
+    return mix(keys + np.arange(bands, dtype=np.uint64)).view(np.int64)

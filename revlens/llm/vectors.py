@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
 
+def finite(column: str, below: float = float("inf")) -> Column:
+    """True for vectors whose every place holds a number smaller than ``below``, whatever its sign."""
+    return F.coalesce(F.forall(column, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < below)), F.lit(False))
+
+
 def usable(column: str) -> Column:
     """True for vectors with a finite number in every place and not all zero."""
-    vector = F.col(column)
-    finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
+    return finite(column) & F.exists(column, lambda x: x != 0)
 
 
 def usable_vectors(df: DataFrame, id_col: str, vector_col: str, *columns: str) -> tuple[DataFrame, int]:

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from revlens.llm import vector_dedup, vector_search
+from revlens.llm import vector_dedup, vector_search, whitening
 
 SCHEMA = "vec_id long, embedding array<float>, label int, score string, part string"
 
@@ -87,3 +87,37 @@ def test_equal_vectors_link_with_each_other_and_with_near_ones(spark):
     rows = [(i, v, 0, "x", "y") for i, v in enumerate([far] * 3 + [same] * 200 + [near])]
     got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in vector_dedup.near_copies(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert got == {i: (2, 0, i == 0) if i < 3 else (200, 3, i == 3) for i in range(204)}
+
+
+def test_whitened_vectors_equal_those_of_one_matrix(spark):
+    rows = [r for r in _vectors() if r[1] and len(r[1]) == 32 and all(x is not None and np.isfinite(x) for x in r[1])]
+    grid = np.floor(64 * np.array([r[1] for r in rows])).astype(np.int64)
+    n, sums = len(rows), grid.sum(axis=0)
+    centred = grid - sums / n
+    variances, axes = np.linalg.eigh(centred.T @ centred / n)
+    expected = centred @ axes[:, ::-1][:, :10] / np.sqrt(variances[::-1][:10])
+    deviations = ((n * grid - sums) ** 2).sum(axis=1)
+    got = whitening.whiten(spark.createDataFrame(_vectors(), SCHEMA).repartition(20), components=10).toPandas().sort_values(["vec_id", "component"])
+    assert got.vec_id.tolist() == np.repeat([r[0] for r in rows], 10).tolist() and set(got.n) == {n}
+    found = got.whitened.to_numpy().reshape(-1, 10)
+    assert np.allclose(found * np.sign((found * expected).sum(axis=0)), expected, atol=1e-8)
+    assert got.deviation.tolist() == np.repeat(deviations, 10).tolist()
+    assert np.allclose(got.explained[:10], variances[::-1][:10] / variances.sum()) and got.identity_error.max() < 1e-9
+
+
+def test_adding_rows_one_by_one_keeps_the_decomposition():
+    rng = np.random.default_rng(4)
+    values, vectors, total = np.zeros(12), np.eye(12), np.zeros((12, 12))
+    for k in range(200):  # whole numbers, unit rows and repeats give equal and untouched directions
+        row = np.eye(12)[k % 5] if k % 2 else rng.integers(-1, 2, 12) * (np.arange(12) < k / 8)
+        total += np.outer(row, row)
+        values, vectors = whitening.add_rank_one(values, vectors, row.astype(float))
+        assert np.allclose(vectors * values @ vectors.T, total, atol=1e-9 * max(1, k)) and np.allclose(vectors.T @ vectors, np.eye(12))
+
+
+def test_vectors_without_variance_and_huge_deviations(spark):
+    same = spark.createDataFrame([(i, [1.0, float(i % 2)], 0, "x", "y") for i in range(6)], SCHEMA)
+    assert {(r.component, r.whitened is None) for r in whitening.whiten(same).collect()} == {(1, False), (2, True)}
+    far = spark.createDataFrame([(i, [float(i) * 2**30, 0.0], 0, "x", "y") for i in range(3)], SCHEMA)
+    assert {r.deviation for r in whitening.whiten(far).where("component = 1").collect()} == {None, 0}
+    assert whitening.whiten(same.limit(0)).count() == 0
