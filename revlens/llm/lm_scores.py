@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,16 +40,16 @@ def count_of(levels: np.ndarray) -> np.ndarray:
 
 
 def _probes(keys: np.ndarray, level: int, size: int) -> Iterator[np.ndarray]:
-    """The places in a filter of ``size`` bits, a power of two, that hold the keys at a level."""
+    """The places in a filter of ``size`` bits that hold the keys at a level."""
     mixed = mix(keys.astype(np.uint64) + np.uint64(level << 32))
     first, step = mixed & np.uint64(0xFFFFFFFF), mixed >> np.uint64(32) | np.uint64(1)
     for i in range(_HASHES):
-        yield (first + step * np.uint64(i)) & np.uint64(size - 1)
+        yield ((first + step * np.uint64(i)) & np.uint64(0xFFFFFFFF)) * np.uint64(size) >> np.uint64(32)
 
 
 def filter_of(keys: np.ndarray, levels: np.ndarray) -> np.ndarray:
     """A Bloom filter that holds every 32-bit key once for each level up to its own."""
-    size = 1 << max(6, int(np.ceil(np.log2(max(1, levels.sum(dtype=np.int64)) * _BITS))))
+    size = 8 * (1 + int(levels.sum(dtype=np.int64) * _BITS / 8))
     bits = np.zeros(size, bool)
     for level in range(1, int(levels.max(initial=0)) + 1):
         for places in _probes(keys[levels >= level], level, size):
@@ -114,6 +114,15 @@ def _cut(keys: np.ndarray, bits: int) -> Iterator[tuple[int, slice]]:
         yield int(segments[start]), slice(start, stop)
 
 
+def _sent(keys: np.ndarray, is_pair: bool) -> bytes:
+    """Keys as they travel: a filter needs only the last 32 bits of a pair's."""
+    return (keys.astype("<u4") if is_pair else keys).tobytes()
+
+
+def _received(keys: pa.ChunkedArray | list[bytes], is_pair: bool) -> np.ndarray:
+    return np.frombuffer(b"".join(keys.to_pylist() if isinstance(keys, pa.ChunkedArray) else keys), "<u4" if is_pair else "<u8")
+
+
 @dataclass
 class WordModel:
     """Counts of a corpus: exact ones of words, and filters with those of word pairs.
@@ -131,6 +140,10 @@ class WordModel:
     least: int
 
 
+def _size(texts: DataFrame) -> int:
+    return texts.agg(F.sum(F.octet_length("text") + 2)).first()[0] or 0
+
+
 def train(docs: DataFrame, text_col: str = "text") -> WordModel:
     """Count all words and word pairs of all texts; null texts are empty.
 
@@ -139,7 +152,7 @@ def train(docs: DataFrame, text_col: str = "text") -> WordModel:
     many pairs, pass through the driver; the segments grow with the corpus.
     """
     texts = docs.select(F.col(text_col).cast("binary").alias("text"))
-    size = texts.agg(F.sum(F.octet_length("text") + 2), F.count("*")).first()[0] or 0
+    size = _size(texts)
     bits = max(1, int(np.ceil(np.log2(max(1, size / SEGMENT)))))
     often = size // COMMON + 1
 
@@ -148,15 +161,15 @@ def train(docs: DataFrame, text_col: str = "text") -> WordModel:
             words, _ = tokens(block.column(0).to_pylist())
             for is_pair, found in ((False, words), (True, pairs(words))):
                 keys, n = np.unique(found, return_counts=True)
-                rows = [(is_pair, segment, keys[at].tobytes(), n[at].astype("<u4").tobytes()) for segment, at in _cut(keys, bits)]
+                rows = [(is_pair, segment, _sent(keys[at], is_pair), n[at].astype("<u4").tobytes()) for segment, at in _cut(keys, bits)]
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], ["pair", "segment", "keys", "counts"])
 
     def merge(part: pa.Table) -> pa.Table:
         is_pair, segment = part["pair"][0].as_py(), part["segment"][0].as_py()
-        keys, at = np.unique(np.frombuffer(b"".join(part["keys"].to_pylist()), "<u8"), return_inverse=True)
+        keys, at = np.unique(_received(part["keys"], is_pair), return_inverse=True)
         n = np.bincount(at, np.frombuffer(b"".join(part["counts"].to_pylist()), "<u4")).astype(np.int64)
         common = n >= often
-        bits_set = np.packbits(filter_of(keys & np.uint64(0xFFFFFFFF), level_of(n))).tobytes() if is_pair else None
+        bits_set = np.packbits(filter_of(keys, level_of(n))).tobytes() if is_pair else None
         return pa.table({
             "pair": [is_pair], "segment": pa.array([segment], pa.int64()), "filter": pa.array([bits_set], pa.binary()),
             "keys": pa.array([None if is_pair else keys.tobytes()], pa.binary()), "counts": pa.array([None if is_pair else n.tobytes()], pa.binary()),
@@ -169,8 +182,9 @@ def train(docs: DataFrame, text_col: str = "text") -> WordModel:
     for row in segments.where("length(common_keys) > 0").orderBy("pair", "segment").select("pair", "common_keys", "common_counts").toLocalIterator():
         common[row[0]][0].append(bytes(row[1]))
         common[row[0]][1].append(bytes(row[2]))
-    words, word_counts, frequent, frequent_counts = (np.frombuffer(b"".join(x), t) for is_pair in (False, True) for x, t in zip(common[is_pair], ("<u8", "<i8")))
-    shared = (words, word_counts, np.packbits(filter_of(frequent & np.uint64(0xFFFFFFFF), level_of(frequent_counts))))
+    words, frequent = (_received(common[is_pair][0], is_pair) for is_pair in (False, True))
+    word_counts, frequent_counts = (np.frombuffer(b"".join(common[is_pair][1]), "<i8") for is_pair in (False, True))
+    shared = (words, word_counts, np.packbits(filter_of(frequent, level_of(frequent_counts))))
     return WordModel(segments, bits, total, distinct, docs.sparkSession.sparkContext.broadcast(shared), int(level_of(np.array([often]))[0]))
 
 
@@ -206,34 +220,25 @@ def score(docs: DataFrame, model: WordModel, id_col: str = "doc_id", text_col: s
     alone, half a count added to each) and ``score``, one row per input row.
     Null and empty texts hold only the end token.  Other columns are ignored.
     """
-    rows = docs.select(F.col(text_col).cast("binary").alias("text"), F.col(id_col).alias("id"))
-    id_type, bits, least, common, total, distinct = rows.dtypes[1][1], model.bits, model.least, model.common, model.tokens, model.distinct
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = TaskContext.get().partitionId() << 32
-        for block in _blocks(batches):
-            number += 1
-            ids = block.column(1).combine_chunks()
-            names = ["block", "id", "text", "pair", "segment", "keys"]
-            for part in block.to_batches():
-                n = part.num_rows
-                yield pa.RecordBatch.from_arrays([pa.array([number] * n, pa.int64()), part.column(1), part.column(0), pa.nulls(n, pa.bool_()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.binary())], names)
-            words, _ = tokens(block.column(0).to_pylist())
-            for is_pair, found in ((False, words), (True, pairs(words))):
-                keys = np.unique(found)
-                keys = keys[_known(common.value, least, is_pair, keys) == 0]
-                asked = [(segment, (keys[at].astype("<u4") if is_pair else keys[at]).tobytes()) for segment, at in _cut(keys, bits)]
-                n = len(asked)
-                if n:
-                    segments, wanted = zip(*asked)
-                    yield pa.RecordBatch.from_arrays([pa.array([number] * n, pa.int64()), pa.nulls(n, ids.type), pa.nulls(n, pa.binary()), pa.array([is_pair] * n),
-                                                      pa.array(segments, pa.int64()), pa.array(wanted, pa.binary())], names)
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
+    blocks = _size(rows) // BLOCK + 1
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)))
+    id_type, bits, least, common, total, distinct = rows.dtypes[0][1], model.bits, model.least, model.common, model.tokens, model.distinct
+
+    def ask(block: pa.Table) -> pa.Table:
+        words, _ = tokens(block["text"].to_pylist())
+        asked = []
+        for is_pair, found in ((False, words), (True, pairs(words))):
+            keys = np.unique(found)
+            keys = keys[_known(common.value, least, is_pair, keys) == 0]
+            asked += [(block["block"][0].as_py(), is_pair, segment, _sent(keys[at], is_pair)) for segment, at in _cut(keys, bits)]
+        return pa.table([pa.array(x, t) for x, t in zip(list(zip(*asked)) or [[]] * 4, (pa.int64(), pa.bool_(), pa.int64(), pa.binary()))], ["block", "pair", "segment", "keys"])
 
     def answer(asked: pa.Table, segment: pa.Table) -> pa.Table:
         if not asked.num_rows:
             return pa.table({"block": pa.array([], pa.int64()), "pair": pa.array([], pa.bool_()), "segment": pa.array([], pa.int64()), "found": pa.array([], pa.binary())})
         is_pair, wanted = asked["pair"][0].as_py(), asked["keys"].to_pylist()
-        keys = np.frombuffer(b"".join(wanted), "<u4" if is_pair else "<u8")
+        keys = _received(wanted, is_pair)
         if not segment.num_rows:
             found = np.zeros(len(keys), np.uint8 if is_pair else np.int64)
         elif is_pair:
@@ -263,10 +268,9 @@ def score(docs: DataFrame, model: WordModel, id_col: str = "doc_id", text_col: s
         return pa.table({"id": block["id"], "n_tokens": lengths.astype(np.int64), "n_known": np.add.reduceat((count > 0).astype(np.int64), starts),
                          "base_score": np.add.reduceat(np.log10(alone), starts), "score": np.add.reduceat(np.log10(chance), starts)})
 
-    asked = saved(rows.mapInArrow(ask, f"block long, id {id_type}, text binary, pair boolean, segment long, keys binary"), "asked")
-    answers = (asked.where("segment IS NOT NULL").select("block", "pair", "segment", "keys").groupBy("pair", "segment")
+    answers = (rows.groupBy("block").applyInArrow(ask, "block long, pair boolean, segment long, keys binary").groupBy("pair", "segment")
                .cogroup(model.segments.select("pair", "segment", "filter", "keys", "counts").groupBy("pair", "segment"))
                .applyInArrow(answer, "block long, pair boolean, segment long, found binary"))
-    judged = (asked.where("segment IS NULL").select("block", "id", "text").groupBy("block").cogroup(answers.groupBy("block"))
+    judged = (rows.groupBy("block").cogroup(answers.groupBy("block"))
               .applyInArrow(judge, f"id {id_type}, n_tokens long, n_known long, base_score double, score double"))
     return judged.select(F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")

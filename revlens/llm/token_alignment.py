@@ -6,6 +6,7 @@ import json
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from tiktoken import Encoding
 
 from revlens.llm.byte_bpe import SPLIT_PATTERN
 
-_BYTES_AT_ONCE, _ROWS = 1 << 20, 256
+_BYTES_AT_ONCE, _ROWS = 1 << 18, 256
 
 
 def byte_of_character() -> dict[str, int]:
@@ -62,7 +63,7 @@ class TokenizerPair:
         found = []
         for text, own, other in zip(spaced, a, b):
             whole = text.encode()
-            same = text != " " and all(b"".join(map(names.__getitem__, ids)) == whole for names, ids in ((self.a_bytes, own), (self.b_bytes, other)))
+            same = len(whole) > 1 and b"".join(map(self.b_bytes.__getitem__, other)) == whole  # bytes never change in a
             found.append((own, other) if same else ([], []))
         return found
 
@@ -73,7 +74,7 @@ def _pair(byte_definition: str, piece_model: bytes) -> TokenizerPair:
     return TokenizerPair(byte_definition, piece_model)
 
 
-def common_ends(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
+def common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Cut two rising lists with the same last entry after every entry that both hold.
 
     Returns how many entries of each lie before each cut.  As long as tokens
@@ -82,33 +83,37 @@ def common_ends(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
     halve once they do not.  Where it ends, the shorter side moves on until
     both meet again, which sets the new shift.
     """
+    a_bytes, b_bytes = a.astype("<i4").tobytes(), b.astype("<i4").tobytes()
+    a_ends, b_ends = memoryview(a_bytes).cast("i"), memoryview(b_bytes).cast("i")
     i = j = 0
-    a_cuts: list[int] = []
-    b_cuts: list[int] = []
+    stretches: list[tuple[int, int, int]] = []  # where a stretch of cuts starts on both sides, and its length
     while i < len(a):
-        start, shift, step = i, j - i, 1
-        while a[i:i + step] == b[j:j + step] and i + step <= len(a):
-            i, j, step = i + step, j + step, 2 * step
-        while step > 1:
+        start, shift, step = i, j - i, 4
+        left, right, end = 4 * i, 4 * j, len(a_bytes)
+        while left + step <= end and a_bytes[left:left + step] == b_bytes[right:right + step]:
+            left, right, step = left + step, right + step, 2 * step
+        while step > 4:
             step //= 2
-            if i + step <= len(a) and a[i:i + step] == b[j:j + step]:
-                i, j = i + step, j + step
+            if left + step <= end and a_bytes[left:left + step] == b_bytes[right:right + step]:
+                left, right = left + step, right + step
+        i = left // 4
+        j = i + shift
         if i > start:
-            a_cuts.extend(range(start + 1, i + 1))
-            b_cuts.extend(range(start + shift + 1, j + 1))
+            stretches.append((start, start + shift, i - start))
         if i < len(a):
-            x, y = a[i], b[j]
+            x, y = a_ends[i], b_ends[j]
             while x != y:
                 if x < y:
                     i += 1
-                    x = a[i]
+                    x = a_ends[i]
                 else:
                     j += 1
-                    y = b[j]
+                    y = b_ends[j]
+            stretches.append((i, j, 1))
             i, j = i + 1, j + 1
-            a_cuts.append(i)
-            b_cuts.append(j)
-    return a_cuts, b_cuts
+    starts, others, lengths = np.array(stretches, np.int64).reshape(-1, 3).T
+    within = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths) + 1
+    return np.repeat(starts, lengths) + within, np.repeat(others, lengths) + within
 
 
 def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
@@ -139,10 +144,10 @@ def align(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str, id_col: st
                     found = tokenizers.encode([text or "" for text in texts[start:stop]])
                     ids, lengths, ends = [], [], []
                     for side, width in ((0, tokenizers.a_lengths), (1, tokenizers.b_lengths)):
-                        ids.append(np.array([i for row in found for i in row[side]], np.int64))
+                        ids.append(np.array(list(chain.from_iterable(row[side] for row in found)), np.int64))
                         lengths.append(np.array([len(row[side]) for row in found]))
-                        ends.append(np.cumsum(width[ids[-1]]).tolist())
-                    cuts = [np.array(x, np.int64) for x in common_ends(*ends)]
+                        ends.append(np.cumsum(width[ids[-1]]))
+                    cuts = common_ends(*ends)
                     groups = np.diff(np.searchsorted(cuts[0], np.cumsum(lengths[0]), "right"), prepend=0)
                     yield pa.RecordBatch.from_arrays(
                         [batch.column(0)[start:stop], *(_lists(i, n) for i, n in zip(ids, lengths)), *(_lists(np.diff(x, prepend=0), groups) for x in cuts)],
@@ -210,14 +215,22 @@ def with_link_totals(aligned: DataFrame, counts: DataFrame, id_col: str = "doc_i
     return rows.mapInArrow(run, f"`{id_col}` {rows.dtypes[0][1]}, n_a long, n_b long, n_links long, count_sum long, n_best long, groups string")
 
 
+@lru_cache(maxsize=2)
+def _names(ids: int) -> list[str]:
+    """Every id below ``ids`` with each of the three marks after it."""
+    return [f"{i}{mark}" for i in range(ids) for mark in ",|;"]
+
+
 def _written(batch: pa.RecordBatch) -> list[str]:
     """Each row's groups as text."""
     (a, a_rows), (b, b_rows), (a_sizes, _), (b_sizes, _) = _columns(batch, ["a_ids", "b_ids", "a_sizes", "b_sizes"])
-    group = np.arange(len(a_sizes))
-    order = np.argsort(np.concatenate([np.repeat(2 * group, a_sizes), np.repeat(2 * group + 1, b_sizes)]), kind="stable")
-    marks = [np.full(len(x), ",") for x in (a, b)]
-    marks[0][np.cumsum(a_sizes) - 1], marks[1][np.cumsum(b_sizes) - 1] = "|", ";"
-    ids, after = np.concatenate([a, b])[order].tolist(), np.concatenate(marks)[order].tolist()
-    ends = np.cumsum(a_rows + b_rows).tolist()
-    parts = [f"{i}{mark}" for i, mark in zip(ids, after)]
-    return ["".join(parts[start:stop])[:-1] for start, stop in zip([0, *ends], ends)]
+    names = _names(1 << int(max(a.max(initial=0), b.max(initial=0))).bit_length())
+    a, b = 3 * a, 3 * b
+    a[np.cumsum(a_sizes) - 1] += 1
+    b[np.cumsum(b_sizes) - 1] += 2
+    # a group's tokens of a come after all tokens of the groups before it, its tokens of b after those
+    places = [np.arange(len(a)) + np.repeat(np.cumsum(b_sizes) - b_sizes, a_sizes), np.arange(len(b)) + np.repeat(np.cumsum(a_sizes), b_sizes)]
+    order = np.empty(len(a) + len(b), np.int64)
+    order[places[0]], order[places[1]] = a, b
+    written, ends = order.tolist(), np.cumsum(a_rows + b_rows).tolist()
+    return ["".join(map(names.__getitem__, written[start:stop]))[:-1] for start, stop in zip([0, *ends], ends)]
