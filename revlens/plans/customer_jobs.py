@@ -6,9 +6,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revlens.config import DEFAULT_RUN_DATE
+from revlens.config import CALENDAR_START, DEFAULT_RUN_DATE
 from revlens.operators import customers as cu
-from revlens.operators import staging
+from revlens.operators import health_history as hh
+from revlens.operators import offers, staging
 from revlens.plans import inputs
 
 
@@ -87,3 +88,29 @@ def customer_filter(spark: SparkSession, root: str, as_of: str = DEFAULT_RUN_DAT
                     churn_risk: str = "HIGH") -> DataFrame:
     """At-risk customers with high churn risk, any country (defaults of the saved view)."""
     return cu.customer_filter(dim_customers(spark, root, as_of), customer_segment, country, churn_risk)
+
+
+def _states(spark: SparkSession, root: str, as_of: str, dates: list) -> DataFrame:
+    return hh.states_on(inputs.customers(spark, root), inputs.subscriptions(spark, root, as_of),
+                        inputs.usage_events(spark, root), inputs.support(spark, root), dates)
+
+
+def customer_health_trend(spark: SparkSession, root: str, as_of: str = DEFAULT_RUN_DATE, start: str = CALENDAR_START) -> DataFrame:
+    """Weekly health score per customer as it stood at the time, to raise an alert when it falls."""
+    return hh.health_trend(_states(spark, root, as_of, hh.mondays(start, as_of)))
+
+
+def segment_migration(spark: SparkSession, root: str, as_of: str = DEFAULT_RUN_DATE, start: str = CALENDAR_START) -> DataFrame:
+    """Monthly moves of customers between behavioural segments, with their revenue before and after."""
+    return hh.segment_moves(_states(spark, root, as_of, hh.month_ends(start, as_of)))
+
+
+def cross_sell_candidates(spark: SparkSession, root: str, as_of: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """The product hub to offer each current customer next."""
+    return offers.cross_sell_candidates(offers.live_on(inputs.subscriptions(spark, root, as_of), as_of))
+
+
+def tier_upgrade_candidates(spark: SparkSession, root: str, as_of: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """Subscriptions that are used like the next higher tier, to prompt an upgrade."""
+    return offers.tier_upgrade_candidates(offers.live_on(inputs.subscriptions(spark, root, as_of), as_of),
+                                          inputs.usage_events(spark, root), as_of)
