@@ -2,7 +2,8 @@
 
 A table's row-level tests (not NULL, accepted values, inclusive ranges) are
 folded into one aggregate of conditional counts -- one scan per table
-however many tests it declares.  Uniqueness is a grouped count and
+however many tests it declares, or none if they are counted while the table
+is written.  Uniqueness is a grouped count and
 relationships an anti join.  Failing rows can be stored: every failing row
 is tagged with the tests it fails and the table's failures are written in
 one job, partitioned by test.
@@ -10,9 +11,10 @@ one job, partitioned by test.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -92,6 +94,27 @@ def run_checks(df: DataFrame, table: str, checks: list[Check]) -> DataFrame:
     return out.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
 
 
+def watch_checks(df: DataFrame, table: str, checks: list[Check]) -> tuple[DataFrame, Callable[[], list[tuple]]]:
+    """Count the failures of row-level and row-count checks while ``df`` is written.
+
+    Returns the rows to write, and a function that gives the summary rows of
+    ``run_checks`` once they are written.  All failing rows are counted, for
+    accepted values too.
+    """
+    watched = [c for c in checks if c.kind == "row_count" or _row_failure(c) is not None]
+    if not watched:
+        return df, list
+    seen = Observation(f"{table} checks")
+    counts = [F.count(F.lit(1)) if c.kind == "row_count" else F.count_if(_row_failure(c)) for c in watched]
+
+    def summary() -> list[tuple]:
+        found = [seen.get[f"f{i}"] for i in range(len(watched))]
+        failures = [int(not c.lo <= n <= c.hi) if c.kind == "row_count" else n for c, n in zip(watched, found)]
+        return [(table, c.column, c.kind, n, "fail" if n else "pass") for c, n in zip(watched, failures)]
+
+    return df.observe(seen, *[count.alias(f"f{i}") for i, count in enumerate(counts)]), summary
+
+
 def failing_rows(df: DataFrame, checks: list[Check]) -> DataFrame | None:
     """Every row failing at least one check, once per failed check (column
     ``failed_test``); None when no check is row-level."""

@@ -4,6 +4,7 @@ approximate counts and the churn model."""
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +12,14 @@ from pyspark.sql import functions as F
 from revlens.config import DEFAULT_RUN_DATE
 from revlens.operators import approx, churn_model, customers as cu, daily, executive, ltv, pricing, quality
 from revlens.operators.products import dim_products as build_dim_products
+from revlens.operators.profile import column_profile
 from revlens.operators.projections import strategy_assumptions, strategy_forecast
-from revlens.operators.validation import Check, run_checks, store_failing_rows
+from revlens.operators.validation import Check, run_checks, store_failing_rows, watch_checks
 from revlens.plans import inputs
 from revlens.plans.analysis_jobs import COMPANY_SIZES, parsed_usage
 from revlens.session import new_run_dir
 from revlens.sources import storage
+from revlens.sources.tables import SCHEMAS
 
 log = logging.getLogger(__name__)
 
@@ -24,12 +27,14 @@ MARTS = ["customer_metrics", "dim_customers", "dim_products", "fact_subscription
          "fact_pricing_optimization", "executive_summary", "data_quality_metrics"]
 
 
-def build_marts(spark: SparkSession, root: str, as_of: str, warehouse: str) -> dict[str, str]:
+def build_marts(spark: SparkSession, root: str, as_of: str, warehouse: str,
+                tests: dict[str, list[Check]] | None = None) -> tuple[dict[str, str], list[tuple]]:
     """Stage the four sources and write the eight marts as new table versions.
 
     Staged sources and marts that feed others are read back from their
     written version, which cuts lineage and avoids computing them twice.
-    Returns mart -> version path.
+    Returns mart -> version path, and the summary rows of those ``tests`` that
+    can be counted while a mart is written.
     """
     def staged(name, df):
         # Staged sources are written once and shared by every mart, so the
@@ -41,9 +46,12 @@ def build_marts(spark: SparkSession, root: str, as_of: str, warehouse: str) -> d
     e = staged("usage_events", inputs.usage_events(spark, root))
     t = staged("support_interactions", inputs.support(spark, root))
     paths: dict[str, str] = {}
+    results: list[tuple] = []
 
     def put(name, df, **kw):
+        df, summary = watch_checks(df, name, (tests or {}).get(name, []))
         paths[name] = storage.write_mart(df, f"{warehouse}/{name}", **kw)
+        results.extend(summary())
         return spark.read.parquet(paths[name])
 
     metrics = put("customer_metrics", cu.customer_metrics(c, s, e, t, as_of))
@@ -65,7 +73,7 @@ def build_marts(spark: SparkSession, root: str, as_of: str, warehouse: str) -> d
     put("executive_summary", summary)
     put("data_quality_metrics", quality.data_quality_metrics(
         quality.source_quality(c, s, e, as_of), quality.business_rule_checks(dim, fact, as_of)))
-    return paths
+    return paths, results
 
 
 def daily_mart_build(spark: SparkSession, root: str, as_of: str = DEFAULT_RUN_DATE,
@@ -77,7 +85,7 @@ def daily_mart_build(spark: SparkSession, root: str, as_of: str = DEFAULT_RUN_DA
     identical tables.  Row counts are read from the written tables.
     """
     warehouse = warehouse or new_run_dir(spark, "marts")
-    paths = build_marts(spark, root, as_of, warehouse)
+    paths, _ = build_marts(spark, root, as_of, warehouse)
     out = None
     for name in MARTS:
         part = spark.read.parquet(paths[name]).agg(F.count(F.lit(1)).alias("row_count")).select(
@@ -167,46 +175,60 @@ SEGMENTS = ["CHAMPION", "LOYAL", "POTENTIAL_LOYAL", "NEW_CUSTOMER", "PROMISING",
             "HIBERNATING", "LOST"]
 
 
-def mart_checks(spark: SparkSession, marts: dict[str, DataFrame], as_of: str) -> dict[str, tuple[DataFrame, list[Check]]]:
-    """The declared column, range and row-count tests of the built marts."""
-    return {
-        "customer_metrics": (marts["customer_metrics"], [
-            Check("customer_id", "unique"), Check("customer_id", "not_null"),
-            Check("customer_health_score", "range", lo=0, hi=100), Check("current_mrr", "range", lo=0, hi=50000),
-            Check("days_since_last_activity", "range", lo=0, hi=9999),
-            Check("*", "row_count", lo=100, hi=100000)]),
-        "dim_customers": (marts["dim_customers"], [
-            Check("customer_id", "unique"), Check("customer_id", "not_null"),
-            Check("customer_segment", "accepted", values=SEGMENTS),
-            Check("churn_risk", "accepted", values=["HIGH", "MEDIUM", "LOW"]),
-            Check("estimated_ltv", "range", lo=0, hi=1e12), Check("*", "row_count", lo=100, hi=100000)]),
-        "fact_subscription_metrics": (marts["fact_subscription_metrics"], [
-            Check("fact_key", "unique"), Check("fact_key", "not_null"), Check("metric_date", "not_null"),
-            Check("total_mrr", "range", lo=0, hi=1e12),
-            Check("daily_churn_rate_pct", "range", lo=0, hi=100),
-            Check("*", "row_count", lo=1000, hi=1000000)]),
-        "fact_customer_ltv": (marts["fact_customer_ltv"], [
-            Check("customer_id", "unique"), Check("customer_id", "not_null"),
-            Check("ltv_segment", "accepted", values=["VERY_HIGH", "HIGH", "MEDIUM", "LOW", "VERY_LOW"])]),
-        "fact_pricing_optimization": (marts["fact_pricing_optimization"], [
-            Check("pricing_key", "unique"), Check("pricing_key", "not_null"),
-            Check("risk_level", "accepted", values=["LOW_RISK", "MEDIUM_RISK", "HIGH_RISK", "UNKNOWN_RISK"]),
-            Check("recommendation", "accepted", values=["IMPLEMENT_IMMEDIATELY", "TEST_RECOMMENDED",
-                                                        "CAREFUL_TESTING", "MONITOR", "AVOID"])]),
-        "executive_summary": (marts["executive_summary"], [Check("*", "row_count", lo=1, hi=1)]),
-        "data_quality_metrics": (marts["data_quality_metrics"], [
-            Check("table_name", "unique"), Check("uniqueness_check", "accepted", values=["PASS", "FAIL"])]),
-    }
+#: The declared tests of the marts.
+MART_TESTS = {
+    "customer_metrics": [
+        Check("*", "row_count", lo=100, hi=100_000), Check("customer_id", "unique"), Check("customer_id", "not_null"),
+        Check("customer_health_score", "range", lo=0, hi=100), Check("current_mrr", "range", lo=0, hi=50_000),
+        Check("days_since_last_activity", "range", lo=0, hi=9999)],
+    "dim_customers": [
+        Check("*", "row_count", lo=100, hi=100_000), Check("customer_id", "unique"), Check("customer_id", "not_null"),
+        Check("customer_segment", "accepted", values=SEGMENTS), Check("churn_risk", "accepted", values=["HIGH", "MEDIUM", "LOW"]),
+        Check("estimated_ltv", "range", lo=0, hi=1_000_000)],
+    "dim_products": [
+        Check("product_key", "unique"), Check("product_key", "not_null"), Check("hub", "not_null"), Check("tier", "not_null"),
+        Check("product_category", "accepted", values=["GROWTH", "REVENUE", "INTELLIGENCE", "OTHER"]), Check("tier_rank", "range", lo=0, hi=3)],
+    "fact_subscription_metrics": [
+        Check("*", "row_count", lo=1000, hi=1_000_000), Check("fact_key", "unique"), Check("fact_key", "not_null"),
+        Check("metric_date", "not_null"), Check("product_key", "not_null"), Check("total_mrr", "range", lo=0, hi=10_000_000),
+        Check("daily_churn_rate_pct", "range", lo=0, hi=100), Check("arpu", "range", lo=0, hi=10_000)],
+    "fact_customer_ltv": [
+        Check("customer_id", "unique"), Check("customer_id", "not_null"), Check("predicted_ltv", "range", lo=0, hi=1_000_000),
+        Check("ltv_segment", "accepted", values=["VERY_HIGH", "HIGH", "MEDIUM", "LOW", "VERY_LOW"])],
+    "fact_pricing_optimization": [
+        Check("pricing_key", "unique"), Check("pricing_key", "not_null"), Check("hub", "not_null"), Check("tier", "not_null"),
+        Check("recommendation", "accepted", values=["IMPLEMENT_IMMEDIATELY", "TEST_RECOMMENDED", "CAREFUL_TESTING", "AVOID", "MONITOR"]),
+        Check("priority", "accepted", values=["Q1", "Q2", "Q3", "Q4_OR_LATER"]),
+        Check("risk_level", "accepted", values=["LOW_RISK", "MEDIUM_RISK", "HIGH_RISK", "UNKNOWN_RISK"])],
+    "executive_summary": [
+        Check("*", "row_count", lo=1, hi=1), Check("current_month_avg_mrr", "not_null"),
+        Check("current_month_avg_mrr", "range", lo=0, hi=100_000_000), Check("total_high_risk_customers", "range", lo=0, hi=100_000)],
+    "data_quality_metrics": [
+        Check("table_name", "not_null"), Check("data_quality_score", "range", lo=0, hi=100),
+        Check("uniqueness_check", "accepted", values=["PASS", "FAIL"])],
+}
 
 
 def mart_tests_run(spark: SparkSession, root: str, as_of: str = DEFAULT_RUN_DATE,
                    warehouse: str | None = None) -> DataFrame:
     """Build the marts, run their declared tests and the three SQL assertions,
-    store failing rows and return one row per test."""
+    store failing rows and return one row per test.
+
+    Row-level tests and row counts are observed while the marts are written;
+    only unique keys, and tables with failing rows to store, are read again.
+    """
     warehouse = warehouse or new_run_dir(spark, "marts")
-    paths = build_marts(spark, root, as_of, warehouse)
+    paths, results = build_marts(spark, root, as_of, warehouse, MART_TESTS)
     marts = {name: spark.read.parquet(p) for name, p in paths.items()}
-    summary = run_declared_tests(spark, mart_checks(spark, marts, as_of), f"{warehouse}/_test_failures")
+    failed = {(table, column, kind) for table, column, kind, failures, _ in results if failures}
+    unique = {}
+    for table, checks in MART_TESTS.items():
+        keys = [check for check in checks if check.kind == "unique"]
+        if keys:
+            unique[table] = (marts[table], keys)
+        store_failing_rows(marts[table], [c for c in checks if (table, c.column, c.kind) in failed], f"{warehouse}/_test_failures/{table}-rows")
+    summary = run_declared_tests(spark, unique, f"{warehouse}/_test_failures").unionByName(
+        spark.createDataFrame(results, "table_name string, column_name string, test string, failures bigint, status string"))
     assertions = {
         "assert_customer_health_score_bounds": quality.health_score_bounds_check(marts["dim_customers"]),
         "assert_ltv_reasonableness": quality.ltv_reasonableness_check(marts["dim_customers"]),
@@ -222,6 +244,12 @@ def mart_tests_run(spark: SparkSession, root: str, as_of: str = DEFAULT_RUN_DATE
     return summary
 
 
+def loaded_tables(spark: SparkSession, root: str) -> DataFrame:
+    """What was loaded from every source table of a delivery, column by column."""
+    profiles = [column_profile(inputs.raw(spark, root, name), name) for name in SCHEMAS]
+    return reduce(DataFrame.unionByName, profiles)
+
+
 def approx_daily_active_customers(spark: SparkSession, root: str) -> DataFrame:
     return approx.daily_active_customers(inputs.usage_events(spark, root))
 

@@ -64,6 +64,10 @@ SCHEMAS: dict[str, str] = {
 }
 
 
+#: How text tables are delivered: a header, and fields quoted where needed with quotes in them doubled.
+CSV_FORMAT = {"header": True, "multiLine": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def schema_of(name: str) -> StructType:
     """The declared schema of a source table."""
     return StructType.fromDDL(SCHEMAS[name])
@@ -82,12 +86,16 @@ def conform(df: DataFrame, name: str) -> DataFrame:
 
 
 def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read source table ``name`` from ``{root}/{name}.parquet`` or, without that, ``{root}/{name}.csv``.
+    """Read source table ``name`` from ``{root}/{name}.csv`` or, without that, ``{root}/{name}.parquet``.
 
     CSV files have a header; their columns are found by name and cast to the
-    declared types, and an empty field is NULL.
+    declared types.  Quoted fields may hold commas, doubled quotes and line
+    breaks, spaces are kept, and an empty field is NULL.  Where rows end in
+    carriage return and line feed, quoted line breaks become line feeds.  A
+    file is read by one task, so large tables should come as many files.
     """
     path = f"{root.rstrip('/')}/{name}"
-    if not storage.exists(spark, f"{path}.parquet") and storage.exists(spark, f"{path}.csv"):
-        return conform(spark.read.option("header", True).csv(f"{path}.csv"), name)
-    return conform(spark.read.parquet(f"{path}.parquet"), name)
+    if not storage.exists(spark, f"{path}.csv"):
+        return conform(spark.read.parquet(f"{path}.parquet"), name)
+    text = spark.read.options(**CSV_FORMAT).csv(f"{path}.csv")
+    return conform(text.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in text.columns]), name)

@@ -9,8 +9,10 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from frames import data_dir, duck
-from revlens.operators import cohorts, daily, quantiles
+from revlens.operators import cohorts, daily, health_history, quantiles
 from revlens.operators import churn_model
+from revlens.operators.profile import column_profile
+from revlens.operators.validation import Check, watch_checks
 from revlens.plans import analysis_jobs as A
 from revlens.plans import customer_jobs as C
 from revlens.plans import duckdb_sql as Q
@@ -19,6 +21,7 @@ from revlens.plans import inputs
 from revlens.plans import ops_jobs as O
 from revlens.plans import revenue_jobs as R
 from revlens.sources import storage
+from revlens.sources.tables import schema_of
 from revlens.streaming import usage_merge, usage_stream
 
 SF = "sf0.01"
@@ -331,9 +334,52 @@ def test_whole_history_equals_extract_by_extract(spark, tmp_path):
     pd.testing.assert_frame_equal(a, b, check_dtype=False)
 
 
-def test_sources_are_read_from_csv_where_there_is_no_parquet(spark, tmp_path):
-    raw = inputs.raw(spark, data_dir("odd"), "subscriptions")
-    raw.write.options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(str(tmp_path / "subscriptions.csv"))
-    from_csv = inputs.raw(spark, str(tmp_path), "subscriptions")
-    assert from_csv.schema == raw.schema and raw.count() == from_csv.count()
-    assert raw.exceptAll(from_csv).count() == 0
+def test_csv_sources_keep_their_text_and_win_over_parquet(spark, tmp_path):
+    # made-up product names with everything that a quoted field can hold
+    names = ['say "hi", twice', "two\nlines", "windows\r\nlines", "  padded  ", "   ", "back\\slash\\", "é🙂", '"', ",", "a\tb"]
+    rows = "\n".join(["tier,hub,seats_included,price_usd,extra"] + ['"%s",crm,5,10.50,x' % name.replace('"', '""') for name in names] + [",cms,1,2,", '"",sales,1,3,y'])
+    (tmp_path / "pricing_plans.csv").write_text(rows + "\n", newline="", encoding="utf-8")
+    spark.createDataFrame([("old", "old", 1.0, 1)], "hub string, tier string, price_usd double, seats_included int").write.parquet(str(tmp_path / "pricing_plans.parquet"))
+    got = inputs.raw(spark, str(tmp_path), "pricing_plans")
+    assert got.schema == schema_of("pricing_plans")
+    rows = got.collect()
+    assert [r.tier for r in rows] == [*names, None, None] and [r.hub for r in rows[-2:]] == ["cms", "sales"]
+    assert {float(r.price_usd) for r in rows[:-2]} == {10.5}
+    (tmp_path / "funnel_data.csv").write_text('hub,stage,count\r\n"c\r\nrm",Paid,3\r\n', newline="")
+    assert inputs.raw(spark, str(tmp_path), "funnel_data").collect() == [("c\nrm", "Paid", 3)]
+
+
+def test_column_profile_counts_every_column(spark):
+    rows = spark.createDataFrame([("a", 1), ("é🙂", 1), ("a", None), (None, 2)], "t string, n int")
+    got = {r.column_name: tuple(r)[2:] for r in column_profile(rows, "x").collect()}
+    assert got == {"t": (4, 3, 2, 4), "n": (4, 3, 2, None)}
+    assert {tuple(r)[2:] for r in column_profile(rows.limit(0), "x").collect()} == {(0, 0, 0, 0), (0, 0, 0, None)}
+
+
+def test_checks_counted_while_writing_find_every_kind_of_bad_row(spark, tmp_path):
+    checks = [Check("*", "row_count", lo=1, hi=3), Check("k", "not_null"), Check("s", "accepted", values=["a", "b"]), Check("n", "range", lo=0, hi=9)]
+    good, bad = [("1", "a", 0.0), ("2", None, None), ("3", "b", 9.0)], [(None, "a", 1.0), ("5", "A", 1.0), ("6", "b", 9.5)]
+    for rows, failures in ((good, [0, 0, 0, 0]), (good + bad, [1, 1, 1, 1])):
+        df, summary = watch_checks(spark.createDataFrame(rows, "k string, s string, n double"), "t", checks)
+        df.write.mode("overwrite").parquet(str(tmp_path / "t"))
+        assert [(r[1], r[2], r[3]) for r in summary()] == [(c.column, c.kind, n) for c, n in zip(checks, failures)]
+
+
+def test_later_rows_never_change_earlier_health(spark):
+    people = spark.createDataFrame([("a", "2023-01-03"), ("b", "2023-02-01")], "customer_id string, signup string").selectExpr("customer_id", "date(signup) AS signup_date")
+    subs = spark.createDataFrame([("a", "2023-01-01", None, 10.0), ("b", "2023-02-10", "2023-02-10", 5.0), ("b", "2023-02-08", "2023-02-20", None)],
+                                 "customer_id string, s string, e string, monthly_revenue double").selectExpr(
+        "customer_id", "date(s) AS subscription_start_date", "date(e) AS subscription_end_date", "monthly_revenue")
+    events = spark.createDataFrame([("a", f"2023-0{m}-1{d}", float(d), f"f{m}") for m in (1, 2, 3) for d in range(9)],
+                                   "customer_id string, d string, session_duration_minutes double, feature_used string").withColumn("event_date", F.to_date("d"))
+    tickets = spark.createDataFrame([("b", "2023-02-12", 3.0)], "customer_id string, d string, satisfaction_score double").withColumn("interaction_date", F.to_date("d"))
+    weeks = health_history.mondays("2023-01-01", "2023-03-30")
+
+    def scores(until):
+        cut = events.where(F.col("event_date") <= until), tickets.where(F.col("interaction_date") <= until)
+        return {(r.customer_id, str(r.date)): tuple(r)[2:] for r in health_history.states_on(people, subs, *cut, weeks).collect()}
+
+    whole, cut = scores("2023-12-31"), scores("2023-02-14")
+    assert {k: v for k, v in whole.items() if k[1] <= "2023-02-14"} == {k: v for k, v in cut.items() if k[1] <= "2023-02-14"} and whole != cut
+    assert whole["b", "2023-02-13"] == (50.0, 0.0, 999) and whole["b", "2023-02-20"] == (30.0, 0.0, 999)
+    assert min(k for k in whole) == ("a", "2023-01-09") and whole["a", "2023-01-09"] == (20.0, 10.0, 999)
