@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import base64
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,7 +58,12 @@ class ByteBpe:
         self.edges: dict[tuple[int, int], list] = {}
         self.fits: dict[tuple[int, int], bool] = {}
         self.pieces: dict[str, tuple[int, ...]] = {}
-        self.words: dict[str, tuple[int, ...]] = {}
+        self.words: dict[str, bytes] = {}
+        #: All tokens' bytes end to end, where each one starts, and its length.
+        every = [self.tokens.get(rank, "") for rank in range(max(self.tokens) + 1)]
+        self.bytes = np.frombuffer("".join(every).encode("latin-1"), np.uint8)
+        self.lengths = np.array([len(token) for token in every])
+        self.starts = np.cumsum(self.lengths) - self.lengths
 
     def _last_merge(self, token: str) -> tuple[str, ...] | None:
         """The two parts that merging by rank joins last, none for a byte; None if merging never makes the token."""
@@ -135,7 +143,7 @@ class ByteBpe:
             token = within[token[:-1]]
         return path
 
-    def _word(self, word: str) -> tuple[int, ...]:
+    def _word(self, word: str) -> bytes:
         ids: tuple[int, ...] = ()
         for piece in self.split(word):
             found = self.pieces.get(piece)
@@ -146,21 +154,24 @@ class ByteBpe:
                         self.pieces.clear()
                     self.pieces[piece] = found
             ids += found
+        encoded = array("i", ids).tobytes()
         if len(word) < 64:
             if len(self.words) >= _CACHED_WORDS:
                 self.words.clear()
-            self.words[word] = ids
-        return ids
+            self.words[word] = encoded
+        return encoded
 
-    def encode(self, text: str) -> list[int]:
-        ids: list[int] = []
+    def encode(self, text: str) -> bytes:
+        """The text's ids as 32-bit integers."""
         known = self.words.get
-        for word in _BETWEEN_WORDS.split(text):
-            ids += known(word) or self._word(word)
-        return ids
+        return b"".join([known(word) or self._word(word) for word in _BETWEEN_WORDS.split(text)])
 
-    def decode(self, ids: list[int]) -> bytes:
-        return "".join(map(self.tokens.__getitem__, ids)).encode("latin-1")
+    def decode(self, ids: np.ndarray) -> np.ndarray:
+        """The bytes of the ids' tokens, one after the other."""
+        lengths = self.lengths[ids]
+        places = np.arange(lengths.sum())
+        places += np.repeat(self.starts[ids] - np.cumsum(lengths) + lengths, lengths)
+        return self.bytes[places]
 
 
 def parse_ranks(lines: str) -> dict[bytes, int]:
@@ -195,7 +206,9 @@ def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: s
         for batch in batches:
             for start in range(0, batch.num_rows, _ROWS):
                 part = batch.slice(start, _ROWS)
-                ids = pa.array([encoder.encode(text) if text else [] for text in part.column(1).to_pylist()], pa.list_(pa.int32()))
+                found = [encoder.encode(text) if text else b"" for text in part.column(1).to_pylist()]
+                offsets = np.cumsum([0, *map(len, found)]) // 4
+                ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
                 yield pa.RecordBatch.from_arrays([part.column(0), ids], [id_col, "ids"])
 
     rows = docs.select(id_col, F.col(text_col).alias("_text"))
@@ -211,7 +224,10 @@ def decode(encoded: DataFrame, ranks_path: str, id_col: str = "doc_id", ids_col:
         for batch in batches:
             for start in range(0, batch.num_rows, _ROWS):
                 part = batch.slice(start, _ROWS)
-                texts = pa.array([decoder.decode(ids or []) for ids in part.column(1).to_pylist()], pa.binary())
+                ids = part.column(1).flatten().to_numpy()
+                ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(part.column(1)), 0))])
+                cuts = np.concatenate([[0], np.cumsum(decoder.lengths[ids])])[ends]
+                texts = pa.Array.from_buffers(pa.binary(), part.num_rows, [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(decoder.decode(ids))])
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), texts], [id_col, ids_col, "decoded"])
 
     rows = encoded.select(id_col, ids_col)
