@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.llm.tables import running_totals, saved, shuffle_partitions
+from revlens.llm.token_alignment import byte_of_character
 
 _CACHED_WORDS = 300_000
 _WORDS_AT_ONCE = 2000
@@ -21,6 +24,10 @@ _ROWS = 256
 _AFTER_WORD = re.compile(r"(?<=[a-z])([!-&(-/:-@\[-`{-~]+)(?=[ \n])")
 
 
+#: Letters before this one are lower-cased and cut alike by all libraries.
+_COMMON_LETTERS = "\u0530"
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer that drops white space, word by word through a cache."""
 
@@ -32,6 +39,7 @@ class WordEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.characters = {byte: character for character, byte in byte_of_character().items()}
         self.words: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}  # words cached before; what is used again moves back
 
@@ -47,17 +55,28 @@ class WordEncoder:
             cuts = [0, *(ends * 4).tolist()]
             self.words.update((word, data[a:b]) for word, a, b in zip(words, cuts, cuts[1:]))
 
+    def _learn_simple(self, word: str) -> bool:
+        """Encode a word of common letters without the steps that would leave it as it is; False for other words."""
+        if not word.isalpha() or max(word) >= _COMMON_LETTERS or not is_normalized("NFC", word):
+            return False
+        lower = "".join(map(str.lower, word))
+        if not lower.isalpha():
+            return False
+        letters = lower if lower.isascii() else lower.encode().decode("latin-1").translate(self.characters)
+        self.words[word] = array("i", [token.id for token in self.tokenizer.model.tokenize(letters)]).tobytes()
+        return True
+
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian 32-bit integers."""
         words = _AFTER_WORD.sub(r" \1", text).replace("\n", " ").split(" ")
         known = self.words
-        new = {word for word in words if word not in known}
+        new = set(words).difference(known)
         if new:
             if len(known) > _CACHED_WORDS:
                 self.older, self.words = known, {}
                 known, new = self.words, set(words)
             known.update((word, self.older[word]) for word in new if word in self.older)
-            new = {word for word in new if word not in known}
+            new = {word for word in new if word not in known and not self._learn_simple(word)}
             plain = [word for word in new if word.isalpha()]
             for start in range(0, len(plain), _WORDS_AT_ONCE):
                 self._learn(plain[start:start + _WORDS_AT_ONCE])
