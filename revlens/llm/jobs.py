@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import byte_bpe, curve_shards, jaccard_join, language_id, line_dedup, lm_scores, mixing, token_alignment, token_files, vector_dedup, vector_search, whitening
+from revlens.llm import byte_bpe, curve_shards, jaccard_join, language_id, line_dedup, lm_scores, mixing, secret_scan, token_alignment, token_files, vector_dedup, vector_search, whitening
 from revlens.llm.tables import saved
 from revlens.session import new_run_dir
 
@@ -82,6 +82,11 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     return language_id.identify(docs, models).select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score", "accepted")
 
 
+def document_credentials(spark: SparkSession, root: str, labelled: DataFrame) -> DataFrame:
+    """Credentials in all documents, told from look-alikes by what ``labelled`` findings (``text``, ``is_secret``) teach."""
+    return secret_scan.find_secrets(_documents(spark, root), secret_scan.train_filter(labelled))
+
+
 def vector_near_copies(spark: SparkSession, root: str) -> DataFrame:
     """The group of near copies that each vector belongs to."""
     return vector_dedup.near_copies(_embeddings(spark, root))

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from revlens.llm.tables import saved
 
@@ -21,7 +22,7 @@ ORDER = 4
 PART_COSTS = 2_000_000
 UNKNOWN = "und"
 _DISCOUNT = 0.75
-_CHARACTERS = 1 << 19
+_CHARACTERS, _ROWS = 1 << 19, 512
 
 
 def _letter_table() -> np.ndarray:
@@ -223,7 +224,7 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -
 
 
 def identify(docs: DataFrame, models: CharacterModels | None, id_col: str = "doc_id", text_col: str = "text",
-             tolerance: float = 0.5, deviations: float = 4.0) -> DataFrame:
+             tolerance: float = 0.5, deviations: float = 4.0, carry: tuple[str, ...] = ()) -> DataFrame:
     """The most likely language of every whole text.
 
     The language with the lowest cost per character wins.  ``score`` is its
@@ -234,46 +235,67 @@ def identify(docs: DataFrame, models: CharacterModels | None, id_col: str = "doc
 
     Returns the id column, ``lang_pred`` (``und`` with score 0 for null texts,
     texts without a letter, or when nothing was learned), ``score`` and
-    ``accepted``, one row per input row.  Other columns are ignored.
+    ``accepted``, one row per input row.  The columns named in ``carry`` come
+    back in the struct ``carried``, so that no join has to fetch them; other
+    columns are ignored.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    carried = [F.struct(*[F.col(f"`{column}`") for column in carry]).alias("carried")] if carry else []
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), *carried)
     if models is None:
-        return rows.select(F.col("id").alias(id_col), F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(False).alias("accepted"))
-    rows = rows.withColumn("row", F.monotonically_increasing_id())
-    if len(models.parts) > 1:
-        rows = saved(rows, "texts")  # every part reads the same row numbers
-    costs = reduce(DataFrame.unionByName, [_text_costs(rows, part) for part in models.parts])
-    if len(models.parts) > 1:
-        sums = F.array(*[F.sum(F.get("costs", F.lit(j))) for j in range(len(models.langs))])
-        costs = costs.groupBy("row").agg(F.first("id").alias("id"), F.sum("n").alias("n"), sums.alias("costs"))
+        return rows.select(F.col("id").alias(id_col), F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(False).alias("accepted"),
+                           *["carried" for _ in carried])
     langs, usual, spread = models.langs, models.usual, models.spread
-
-    def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    kept = StructType([StructField(id_col, rows.schema["id"].dataType), *[rows.schema["carried"] for _ in carried]])
+    result = StructType([*kept, *StructType.fromDDL("lang_pred string, score double, accepted boolean")])
+    names = [id_col, *["carried" for _ in carried], "lang_pred", "score", "accepted"]
+
+    def verdict(n: np.ndarray, costs: np.ndarray) -> list[pa.Array]:
+        mean = costs / np.maximum(n, 1)[:, None]
+        best = mean.argmin(axis=1)
+        lowest = mean[np.arange(len(best)), best]
+        score = 1 / np.exp((lowest[:, None] - mean) * np.sqrt(n)[:, None]).sum(axis=1)
+        limit = usual[best] * (1 + tolerance) + deviations * spread[best] / np.sqrt(np.maximum(n, 1))
+        return [pa.array([langs[b] if some else UNKNOWN for b, some in zip(best, n > 0)], pa.string()),
+                pa.array(np.where(n > 0, score, 0.0)), pa.array((n > 0) & (lowest <= limit))]
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, n, costs in _judged(batches, models.parts[0]):
+            yield pa.RecordBatch.from_arrays([batch.column(0), *batch.columns[2:], *verdict(n, costs)], names)
+
+    def judge_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n = batch.column(1).to_numpy()
-            mean = batch.column(2).flatten().to_numpy().reshape(-1, len(langs)) / np.maximum(n, 1)[:, None]
-            best = mean.argmin(axis=1)
-            lowest = mean[np.arange(len(best)), best]
-            score = 1 / np.exp((lowest[:, None] - mean) * np.sqrt(n)[:, None]).sum(axis=1)
-            limit = usual[best] * (1 + tolerance) + deviations * spread[best] / np.sqrt(np.maximum(n, 1))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([langs[b] if some else UNKNOWN for b, some in zip(best, n > 0)], pa.string()),
-                 pa.array(np.where(n > 0, score, 0.0)), pa.array((n > 0) & (lowest <= limit))], [id_col, "lang_pred", "score", "accepted"])
-
-    return costs.select("id", "n", "costs").mapInArrow(judged, f"`{id_col}` {dict(rows.dtypes)['id']}, lang_pred string, score double, accepted boolean")
+            costs = batch.column(1).flatten().to_numpy().reshape(-1, len(langs))
+            yield pa.RecordBatch.from_arrays([batch.column(2), *batch.columns[3:], *verdict(batch.column(0).to_numpy(), costs)], names)
+
+    if len(models.parts) == 1:
+        found = rows.mapInArrow(judge, result)
+    else:
+        rows = saved(rows.withColumn("row", F.monotonically_increasing_id()), "texts")  # every part reads the same row numbers
+        costs = reduce(DataFrame.unionByName, [_text_costs(rows.select("row", "text"), part) for part in models.parts])
+        sums = F.array(*[F.sum(F.get("costs", F.lit(j))) for j in range(len(langs))])
+        costs = costs.groupBy("row").agg(F.sum("n").alias("n"), sums.alias("costs"))
+        found = costs.join(rows, "row").select("n", "costs", "id", *["carried" for _ in carried]).mapInArrow(judge_sums, result)
+    return found.select(id_col, "lang_pred", "score", "accepted", *["carried" for _ in carried])
+
+
+def _judged(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Parts of batches; for their second column's texts, how many n-grams a part of the models judges and their cost in each language."""
+    for whole in batches:
+        for start in range(0, whole.num_rows, _ROWS):
+            batch = whole.slice(start, _ROWS)
+            texts = batch.column(1).to_pylist()
+            for part in _parts(texts):
+                yield batch.slice(part.start, part.stop - part.start), *_summed(shared.value, texts[part])
 
 
 def _text_costs(rows: DataFrame, shared: Broadcast) -> DataFrame:
-    """Per row: how many of its n-grams a part of the models judges, and their cost in each language."""
+    """Per row number: what a part of the models finds in the row's text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column(1).to_pylist()
-            for part in _parts(texts):
-                n, sums = _summed(shared.value, texts[part])
-                costs = pa.ListArray.from_arrays(pa.array(np.arange(len(n) + 1) * sums.shape[1], pa.int32()), pa.array(sums.ravel()))
-                yield pa.RecordBatch.from_arrays([batch.column(0)[part], batch.column(2)[part], pa.array(n), costs], ["id", "row", "n", "costs"])
+        for batch, n, sums in _judged(batches, shared):
+            costs = pa.ListArray.from_arrays(pa.array(np.arange(len(n) + 1) * sums.shape[1], pa.int32()), pa.array(sums.ravel()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n), costs], ["row", "n", "costs"])
 
-    return rows.mapInArrow(run, f"id {dict(rows.dtypes)['id']}, row long, n long, costs array<double>")
+    return rows.mapInArrow(run, "row long, n long, costs array<double>")
 
 
 def _summed(model: ModelPart, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:

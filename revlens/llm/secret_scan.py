@@ -10,6 +10,8 @@ from pyspark.ml.pipeline import Pipeline
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revlens.llm.tables import saved
+
 _SEPARATORS = r"[\x20\x09-\x0D]+"
 _NAMES_A_SECRET = "secret|token|passw|pwd|credential|auth|bearer|private|api_?-?key|access_?-?key"
 _KEY = "[A-Za-z0-9+/_-]"
@@ -81,34 +83,44 @@ class SecretFilter:
 
     def probability(self, found: DataFrame) -> DataFrame:
         scored = self.model.transform(_features(found, self.dictionary))
-        return scored.withColumn("probability", vector_to_array("probability")[1]).select(*found.columns, "probability")
+        secret = F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0))  # absent if no credential was learned
+        return scored.withColumn("probability", secret).select(*found.columns, "probability")
 
 
-def train_filter(labelled: DataFrame, text_col: str = "text", label_col: str = "is_secret", seed: int = 0) -> SecretFilter:
+def train_filter(labelled: DataFrame, text_col: str = "text", label_col: str = "is_secret", seed: int = 0) -> SecretFilter | None:
     """Learn from labelled findings: texts with one candidate each and whether it is a credential.
 
-    At most ``TRAINING_ROWS`` rows are used.  The dictionary holds the most
-    frequent words of those texts.
+    At most ``TRAINING_ROWS`` rows are used, chosen by a hash of their text, so
+    that a rerun learns the same.  The dictionary holds the most frequent
+    words of those texts.  Without any candidate there is nothing to learn and
+    the result is None.
     """
-    rows = labelled.select(F.monotonically_increasing_id().alias("row"), text_col, F.col(label_col).cast("double").alias("label")).limit(TRAINING_ROWS).cache()
-    words = rows.select(F.explode(F.split(F.lower(text_col), "[^a-z]+")).alias("w")).where("length(w) > 3")
+    rows = saved(labelled.select(F.xxhash64(text_col).alias("row"), F.col(text_col).alias("text"), F.col(label_col).cast("double").alias("label"))
+                 .where("text IS NOT NULL AND label IS NOT NULL").orderBy("row", "text", "label").limit(TRAINING_ROWS), "findings")
+    words = rows.select(F.explode(F.split(F.lower("text"), "[^a-z]+")).alias("w")).where("length(w) > 3")
     dictionary = [r["w"] for r in words.groupBy("w").count().orderBy(F.desc("count"), "w").limit(DICTIONARY_WORDS).collect()]
-    found = _features(candidates(rows, "row", text_col, "label"), dictionary)
+    found = saved(_features(candidates(rows, "row", "text", "label"), dictionary), "findings")
+    if found.isEmpty():
+        return None
     forest = RandomForestClassifier(numTrees=40, maxDepth=8, seed=seed)
     model = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), forest]).fit(found)
-    rows.unpersist()
     return SecretFilter(model, dictionary)
 
 
-def find_secrets(docs: DataFrame, secret_filter: SecretFilter, id_col: str = "doc_id", text_col: str = "text", least: float = 0.5) -> DataFrame:
+def find_secrets(docs: DataFrame, secret_filter: SecretFilter | None, id_col: str = "doc_id", text_col: str = "text", least: float = 0.5) -> DataFrame:
     """Credentials in every whole text.
 
     Returns one row per finding that the filter gives at least ``least``: the
     id column, ``word`` (the place of its word, from 0), ``part`` (its place
     in that word), ``value_sha256`` (not the credential itself), ``length``
     and ``probability``.  Null and empty texts have no findings; repeated rows
-    are reported each.  Other columns are ignored.
+    are reported each.  Without a filter every candidate is a finding, of
+    probability NULL.  Other columns are ignored.
     """
-    scored = secret_filter.probability(candidates(docs, id_col, text_col))
-    return scored.where(F.col("probability") >= least).select(
+    found = candidates(docs, id_col, text_col)
+    if secret_filter is None:
+        scored = found.withColumn("probability", F.lit(None).cast("double"))
+    else:
+        scored = secret_filter.probability(found).where(F.col("probability") >= least)
+    return scored.select(
         F.col("id").alias(id_col), "word", "part", F.sha2("value", 256).alias("value_sha256"), F.length("value").alias("length"), "probability")
