@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
 
@@ -18,6 +19,7 @@ from tiktoken import Encoding
 from revlens.llm.byte_bpe import SPLIT_PATTERN
 
 _BYTES_AT_ONCE, _ROWS = 1 << 18, 256
+_LISTS = ["a_ids", "b_ids", "skips", "a_sizes", "b_sizes"]
 
 
 def byte_of_character() -> dict[str, int]:
@@ -88,7 +90,7 @@ def common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     i = j = 0
     stretches: list[tuple[int, int, int]] = []  # where a stretch of cuts starts on both sides, and its length
     while i < len(a):
-        start, shift, step = i, j - i, 4
+        start, shift, step = i, j - i, 32
         left, right, end = 4 * i, 4 * j, len(a_bytes)
         while left + step <= end and a_bytes[left:left + step] == b_bytes[right:right + step]:
             left, right, step = left + step, right + step, 2 * step
@@ -124,9 +126,10 @@ def align(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str, id_col: st
     """Encode every whole text with both tokenizers and group the tokens between common ends.
 
     ``byte_tokenizer`` and ``piece_tokenizer`` are files that the driver
-    reads.  Returns the id column, ``a_ids`` and ``b_ids``, and ``a_sizes``
-    and ``b_sizes``: how many tokens of each side make up each group, one row
-    per input row.  Texts that are null, empty, or changed by a tokenizer have
+    reads.  Returns one row per input row: the id column, ``a_ids`` and
+    ``b_ids``, and the groups that are not one token each.  ``skips`` holds how
+    many one-to-one groups lie between such a group and the one before it,
+    ``a_sizes`` and ``b_sizes`` how many tokens of each side it has.  Texts that are null, empty, or changed by a tokenizer have
     empty lists.  Other columns are ignored.
     """
     context = docs.sparkSession.sparkContext
@@ -148,25 +151,67 @@ def align(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str, id_col: st
                         lengths.append(np.array([len(row[side]) for row in found]))
                         ends.append(np.cumsum(width[ids[-1]]))
                     cuts = common_ends(*ends)
-                    groups = np.diff(np.searchsorted(cuts[0], np.cumsum(lengths[0]), "right"), prepend=0)
+                    ends = np.searchsorted(cuts[0], np.cumsum(lengths[0]), "right")  # each text's last group
+                    sizes = [np.diff(x, prepend=0) for x in cuts]
+                    uneven = np.flatnonzero((sizes[0] != 1) | (sizes[1] != 1))
+                    row = np.searchsorted(ends, uneven, "right")
+                    before = np.maximum(np.concatenate([[-1], uneven[:-1]]), np.concatenate([[0], ends])[row] - 1) if len(uneven) else uneven
+                    counts = np.bincount(row, minlength=len(found))
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column(0)[start:stop], *(_lists(i, n) for i, n in zip(ids, lengths)), *(_lists(np.diff(x, prepend=0), groups) for x in cuts)],
-                        [id_col, "a_ids", "b_ids", "a_sizes", "b_sizes"])
+                        [batch.column(0)[start:stop], *map(_lists, ids, lengths), *(_lists(x, counts) for x in (uneven - before - 1, *(x[uneven] for x in sizes)))], [id_col, *_LISTS])
                     start, size = stop, 0
 
     rows = docs.select(id_col, F.col(text_col).alias("_text"))
-    return rows.mapInArrow(run, f"`{id_col}` {rows.dtypes[0][1]}, a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>")
+    return rows.mapInArrow(run, f"`{id_col}` {rows.dtypes[0][1]}, " + ", ".join(f"{name} array<int>" for name in _LISTS))
 
 
-def _columns(batch: pa.RecordBatch, names: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Each list column's values end to end, and how many each row has."""
-    return [(column.flatten().to_numpy().astype(np.int64), np.diff(column.offsets.to_numpy())) for column in (batch[name] for name in names)]
+@lru_cache(maxsize=2)
+def _names(ids: int) -> list[str]:
+    """Every id below ``ids`` with each of the three marks after it."""
+    return [f"{i}{mark}" for i in range(ids) for mark in ",|;"]
 
 
-def _links(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The tokens that end together, as a's id above b's in one number, and how many links each row has."""
-    (a, _), (b, _), (a_sizes, groups), (b_sizes, _) = _columns(batch, ["a_ids", "b_ids", "a_sizes", "b_sizes"])
-    return a[np.cumsum(a_sizes) - 1] << 32 | b[np.cumsum(b_sizes) - 1], groups
+@dataclass
+class Groups:
+    """A batch's ids end to end, the sizes of all groups, and how many tokens and groups each row has."""
+
+    a: np.ndarray
+    b: np.ndarray
+    a_sizes: np.ndarray
+    b_sizes: np.ndarray
+    a_rows: np.ndarray
+    b_rows: np.ndarray
+    rows: np.ndarray
+
+    @classmethod
+    def of(cls, batch: pa.RecordBatch) -> Groups:
+        (a, a_rows), (b, b_rows), (skips, uneven), (a_uneven, _), (b_uneven, _) = (
+            (batch[name].flatten().to_numpy().astype(np.int64), np.diff(batch[name].offsets.to_numpy())) for name in _LISTS)
+        row = np.repeat(np.arange(len(uneven)), uneven)
+        rows = a_rows + uneven - np.bincount(row, a_uneven, len(uneven)).astype(np.int64)
+        steps = np.cumsum(skips + 1)
+        first = np.concatenate([[0], steps])[np.cumsum(uneven) - uneven]  # what earlier rows add to the sum
+        places = (np.cumsum(rows) - rows - first)[row] + steps - 1
+        sizes = np.ones((2, rows.sum()), np.int64)
+        sizes[:, places] = a_uneven, b_uneven
+        return cls(a, b, *sizes, a_rows, b_rows, rows)
+
+    def links(self) -> np.ndarray:
+        """The tokens that end together, as a's id above b's in one number."""
+        return self.a[np.cumsum(self.a_sizes) - 1] << 32 | self.b[np.cumsum(self.b_sizes) - 1]
+
+    def written(self) -> list[str]:
+        """Each row's groups as text."""
+        names = _names(1 << int(max(self.a.max(initial=0), self.b.max(initial=0))).bit_length())
+        a, b = 3 * self.a, 3 * self.b
+        a[np.cumsum(self.a_sizes) - 1] += 1
+        b[np.cumsum(self.b_sizes) - 1] += 2
+        # a group's tokens of a come after all tokens of the groups before it, its tokens of b after those
+        order = np.empty(len(a) + len(b), np.int64)
+        order[np.arange(len(a)) + np.repeat(np.cumsum(self.b_sizes) - self.b_sizes, self.a_sizes)] = a
+        order[np.arange(len(b)) + np.repeat(np.cumsum(self.a_sizes), self.b_sizes)] = b
+        written, ends = order.tolist(), np.cumsum(self.a_rows + self.b_rows).tolist()
+        return ["".join(map(names.__getitem__, written[start:stop]))[:-1] for start, stop in zip([0, *ends], ends)]
 
 
 def link_counts(aligned: DataFrame) -> DataFrame:
@@ -178,10 +223,10 @@ def link_counts(aligned: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, _ROWS):
-                pairs, n = np.unique(_links(batch.slice(start, _ROWS))[0], return_counts=True)
+                pairs, n = np.unique(Groups.of(batch.slice(start, _ROWS)).links(), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["pair", "n"])
 
-    counts = aligned.select("a_ids", "b_ids", "a_sizes", "b_sizes").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    counts = aligned.select(*_LISTS).mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
     counts = counts.select(F.shiftright("pair", 32).cast("int").alias("a_id"), F.col("pair").bitwiseAND(0xFFFFFFFF).cast("int").alias("b_id"), "n")
     most = counts.groupBy("b_id").agg(F.max("n").alias("most"))
     return counts.join(most, "b_id").select("a_id", "b_id", "n", (F.col("n") == F.col("most")).alias("best"))
@@ -204,34 +249,13 @@ def with_link_totals(aligned: DataFrame, counts: DataFrame, id_col: str = "doc_i
         for whole in batches:
             for start in range(0, whole.num_rows, _ROWS):
                 batch = whole.slice(start, _ROWS)
-                links, groups = _links(batch)
-                at = np.searchsorted(pairs, links)
-                ends = np.concatenate([[0], np.cumsum(groups)])
+                groups = Groups.of(batch)
+                at = np.searchsorted(pairs, groups.links())
+                ends = np.concatenate([[0], np.cumsum(groups.rows)])
                 sums = [np.diff(np.concatenate([[0], np.cumsum(x, dtype=np.int64)])[ends]) for x in (n[at], best[at])]
-                tokens = [pa.array(n.astype(np.int64)) for _, n in _columns(batch, ["a_ids", "b_ids"])]
-                yield pa.RecordBatch.from_arrays([batch.column(0), *tokens, pa.array(groups.astype(np.int64)), *map(pa.array, sums), pa.array(_written(batch), pa.string())],
+                counts = [pa.array(x.astype(np.int64)) for x in (groups.a_rows, groups.b_rows, groups.rows, *sums)]
+                yield pa.RecordBatch.from_arrays([batch.column(0), *counts, pa.array(groups.written(), pa.string())],
                                                  [id_col, "n_a", "n_b", "n_links", "count_sum", "n_best", "groups"])
 
-    rows = aligned.select(id_col, "a_ids", "b_ids", "a_sizes", "b_sizes")
+    rows = aligned.select(id_col, *_LISTS)
     return rows.mapInArrow(run, f"`{id_col}` {rows.dtypes[0][1]}, n_a long, n_b long, n_links long, count_sum long, n_best long, groups string")
-
-
-@lru_cache(maxsize=2)
-def _names(ids: int) -> list[str]:
-    """Every id below ``ids`` with each of the three marks after it."""
-    return [f"{i}{mark}" for i in range(ids) for mark in ",|;"]
-
-
-def _written(batch: pa.RecordBatch) -> list[str]:
-    """Each row's groups as text."""
-    (a, a_rows), (b, b_rows), (a_sizes, _), (b_sizes, _) = _columns(batch, ["a_ids", "b_ids", "a_sizes", "b_sizes"])
-    names = _names(1 << int(max(a.max(initial=0), b.max(initial=0))).bit_length())
-    a, b = 3 * a, 3 * b
-    a[np.cumsum(a_sizes) - 1] += 1
-    b[np.cumsum(b_sizes) - 1] += 2
-    # a group's tokens of a come after all tokens of the groups before it, its tokens of b after those
-    places = [np.arange(len(a)) + np.repeat(np.cumsum(b_sizes) - b_sizes, a_sizes), np.arange(len(b)) + np.repeat(np.cumsum(a_sizes), b_sizes)]
-    order = np.empty(len(a) + len(b), np.int64)
-    order[places[0]], order[places[1]] = a, b
-    written, ends = order.tolist(), np.cumsum(a_rows + b_rows).tolist()
-    return ["".join(map(names.__getitem__, written[start:stop]))[:-1] for start, stop in zip([0, *ends], ends)]
