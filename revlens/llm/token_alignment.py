@@ -70,12 +70,6 @@ class TokenizerPair:
         return found
 
 
-@lru_cache(maxsize=2)
-def _pair(byte_definition: str, piece_model: bytes) -> TokenizerPair:
-    """One pair of tokenizers per Python worker."""
-    return TokenizerPair(byte_definition, piece_model)
-
-
 def common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Cut two rising lists with the same last entry after every entry that both hold.
 
@@ -137,13 +131,13 @@ def align(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str, id_col: st
         files = context.broadcast((definition.read(), model.read()))  # their size does not depend on the data
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizers = _pair(*files.value)
-        for batch in batches:
+        tokenizers = TokenizerPair(*files.value)  # not kept: later tasks of the worker need its memory
+        for batch in (whole.slice(start, _ROWS) for whole in batches for start in range(0, whole.num_rows, _ROWS)):
             start = size = 0
             texts = batch.column(1).to_pylist()
             for stop, text in enumerate(texts, 1):
                 size += len(text or "")
-                if size >= _BYTES_AT_ONCE or stop - start == _ROWS or stop == len(texts):
+                if size >= _BYTES_AT_ONCE or stop == len(texts):
                     found = tokenizers.encode([text or "" for text in texts[start:stop]])
                     ids, lengths, ends = [], [], []
                     for side, width in ((0, tokenizers.a_lengths), (1, tokenizers.b_lengths)):
