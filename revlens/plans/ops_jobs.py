@@ -61,8 +61,8 @@ def build_marts(spark: SparkSession, root: str, as_of: str, warehouse: str,
                daily.fact_subscription_metrics(daily.subscription_groups(s, c), as_of),
                partition_by=["metric_date"], cluster_by=["hub", "tier"])
     history = ltv.revenue_history(s, c, as_of)
-    put("fact_customer_ltv", ltv.fact_customer_ltv(history, ltv.usage_value(e), ltv.support_cost(t), as_of),
-        cluster_by=["customer_id"])
+    put("fact_customer_ltv", ltv.fact_customer_ltv(history, ltv.usage_value(e), ltv.support_cost(t), as_of)
+        .withColumn("created_at", F.to_date(F.lit(as_of))), partition_by=["created_at"], cluster_by=["customer_id", "industry"])
     curve = pricing.price_curve(inputs.raw(spark, root, "pricing_elasticity"))
     price_fact = put("fact_pricing_optimization", pricing.fact_pricing_optimization(curve, products),
                      cluster_by=["hub", "tier", "recommendation"])

@@ -67,7 +67,7 @@ def write_version(df: DataFrame, table: str, partition_by: list[str] | None = No
     path = f"{table.rstrip('/')}/v={version}" if version else next_version_path(spark, table)
     out = df
     if partition_by:
-        out = out.repartition(*partition_by)
+        out = out.hint("rebalance", *partition_by)  # a value with many rows is split over several tasks
     if sort_within:
         out = out.sortWithinPartitions(*((partition_by or []) + sort_within))
     writer = out.write.mode("overwrite").format(fmt)
