@@ -44,9 +44,10 @@ def test_few_vectors_are_all_returned(spark):
     assert sorted((r.query_id, r.vec_id) for r in got) == [(0, 1), (0, 2), (0, 3), (3, 0), (3, 1), (3, 2)]
 
 
-@pytest.mark.parametrize("block", [4096, 3])
-def test_near_copies_equal_those_of_all_pairs(spark, monkeypatch, block):
-    monkeypatch.setattr(vector_dedup, "BLOCK", block)
+@pytest.mark.parametrize(("run", "window", "block"), [(256, 512, 4096), (256, 4, 3), (4, 8, 4096), (4, 2, 3)])
+def test_near_copies_equal_those_of_all_pairs(spark, monkeypatch, run, window, block):
+    for name, value in (("RUN", run), ("WINDOW", window), ("BLOCK", block)):
+        monkeypatch.setattr(vector_dedup, name, value)
     ids, vectors, labels = _usable()
     unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
     same = np.array([[a == b and a is not None for b in labels] for a in labels])
