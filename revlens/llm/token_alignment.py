@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
 
@@ -19,7 +18,8 @@ from tiktoken import Encoding
 from revlens.llm.byte_bpe import SPLIT_PATTERN
 
 _BYTES_AT_ONCE, _ROWS = 1 << 18, 256
-_LISTS = ["a_ids", "b_ids", "skips", "a_sizes", "b_sizes"]
+#: Bytes of a packed token: its id, and one bit that says whether it is the last of its group.
+_WIDTH = 3
 
 
 def byte_of_character() -> dict[str, int]:
@@ -112,19 +112,32 @@ def common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(starts, lengths) + within, np.repeat(others, lengths) + within
 
 
-def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()), pa.array(values, pa.int32()))
+def _packed(ids: np.ndarray, cuts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Each text's tokens as bytes, from all ids end to end and how many lie before each cut."""
+    tokens = ids << 1
+    tokens[cuts - 1] += 1
+    data = np.ascontiguousarray(tokens.astype("<u4").view("u1").reshape(-1, 4)[:, :_WIDTH])
+    offsets = _WIDTH * np.concatenate([[0], np.cumsum(lengths)])
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets.astype("i4")), pa.py_buffer(data)])
+
+
+def unpacked(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ids of packed tokens end to end, which of them are the last of their group, and how many each row has."""
+    texts = column.to_pylist()
+    tokens = np.zeros((sum(map(len, texts)) // _WIDTH, 4), "u1")
+    tokens[:, :_WIDTH] = np.frombuffer(b"".join(texts), "u1").reshape(-1, _WIDTH)
+    tokens = tokens.view("<u4")[:, 0].astype(np.int64)
+    return tokens >> 1, tokens & 1 == 1, np.array([len(text) // _WIDTH for text in texts], np.int64)
 
 
 def align(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encode every whole text with both tokenizers and group the tokens between common ends.
 
     ``byte_tokenizer`` and ``piece_tokenizer`` are files that the driver
-    reads.  Returns one row per input row: the id column, ``a_ids`` and
-    ``b_ids``, and the groups that are not one token each.  ``skips`` holds how
-    many one-to-one groups lie between such a group and the one before it,
-    ``a_sizes`` and ``b_sizes`` how many tokens of each side it has.  Texts that are null, empty, or changed by a tokenizer have
-    empty lists.  Other columns are ignored.
+    reads.  Returns one row per input row: the id column and the packed tokens
+    ``a`` and ``b``, which ``unpacked`` reads: each token's id and whether a
+    group ends with it.  Texts that are null, empty, or changed by a tokenizer
+    have no tokens.  Other columns are ignored.
     """
     context = docs.sparkSession.sparkContext
     with open(byte_tokenizer, encoding="utf-8") as definition, open(piece_tokenizer, "rb") as model:
@@ -144,19 +157,12 @@ def align(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str, id_col: st
                         ids.append(np.array(list(chain.from_iterable(row[side] for row in found)), np.int64))
                         lengths.append(np.array([len(row[side]) for row in found]))
                         ends.append(np.cumsum(width[ids[-1]]))
-                    cuts = common_ends(*ends)
-                    ends = np.searchsorted(cuts[0], np.cumsum(lengths[0]), "right")  # each text's last group
-                    sizes = [np.diff(x, prepend=0) for x in cuts]
-                    uneven = np.flatnonzero((sizes[0] != 1) | (sizes[1] != 1))
-                    row = np.searchsorted(ends, uneven, "right")
-                    before = np.maximum(np.concatenate([[-1], uneven[:-1]]), np.concatenate([[0], ends])[row] - 1) if len(uneven) else uneven
-                    counts = np.bincount(row, minlength=len(found))
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column(0)[start:stop], *map(_lists, ids, lengths), *(_lists(x, counts) for x in (uneven - before - 1, *(x[uneven] for x in sizes)))], [id_col, *_LISTS])
+                    tokens = map(_packed, ids, common_ends(*ends), lengths)
+                    yield pa.RecordBatch.from_arrays([batch.column(0)[start:stop], *tokens], [id_col, "a", "b"])
                     start, size = stop, 0
 
     rows = docs.select(id_col, F.col(text_col).alias("_text"))
-    return rows.mapInArrow(run, f"`{id_col}` {rows.dtypes[0][1]}, " + ", ".join(f"{name} array<int>" for name in _LISTS))
+    return rows.mapInArrow(run, f"`{id_col}` {rows.dtypes[0][1]}, a binary, b binary")
 
 
 @lru_cache(maxsize=2)
@@ -165,45 +171,31 @@ def _names(ids: int) -> list[str]:
     return [f"{i}{mark}" for i in range(ids) for mark in ",|;"]
 
 
-@dataclass
 class Groups:
-    """A batch's ids end to end, the sizes of all groups, and how many tokens and groups each row has."""
-
-    a: np.ndarray
-    b: np.ndarray
-    a_sizes: np.ndarray
-    b_sizes: np.ndarray
-    a_rows: np.ndarray
-    b_rows: np.ndarray
-    rows: np.ndarray
-
-    @classmethod
-    def of(cls, batch: pa.RecordBatch) -> Groups:
-        (a, a_rows), (b, b_rows), (skips, uneven), (a_uneven, _), (b_uneven, _) = (
-            (batch[name].flatten().to_numpy().astype(np.int64), np.diff(batch[name].offsets.to_numpy())) for name in _LISTS)
-        row = np.repeat(np.arange(len(uneven)), uneven)
-        rows = a_rows + uneven - np.bincount(row, a_uneven, len(uneven)).astype(np.int64)
-        steps = np.cumsum(skips + 1)
-        first = np.concatenate([[0], steps])[np.cumsum(uneven) - uneven]  # what earlier rows add to the sum
-        places = (np.cumsum(rows) - rows - first)[row] + steps - 1
-        sizes = np.ones((2, rows.sum()), np.int64)
-        sizes[:, places] = a_uneven, b_uneven
-        return cls(a, b, *sizes, a_rows, b_rows, rows)
+    """The groups of a batch of packed tokens."""
+
+    def __init__(self, batch: pa.RecordBatch):
+        self.a, self.a_last, self.a_rows = unpacked(batch["a"])
+        self.b, self.b_last, self.b_rows = unpacked(batch["b"])
+        self.rows = self.per_row(self.a_last, self.a_rows)
+
+    @staticmethod
+    def per_row(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Sums over consecutive stretches of ``sizes`` values."""
+        return np.diff(np.concatenate([[0], np.cumsum(values, dtype=np.int64)])[np.concatenate([[0], np.cumsum(sizes)])])
 
     def links(self) -> np.ndarray:
         """The tokens that end together, as a's id above b's in one number."""
-        return self.a[np.cumsum(self.a_sizes) - 1] << 32 | self.b[np.cumsum(self.b_sizes) - 1]
+        return self.a[self.a_last] << 32 | self.b[self.b_last]
 
     def written(self) -> list[str]:
         """Each row's groups as text."""
         names = _names(1 << int(max(self.a.max(initial=0), self.b.max(initial=0))).bit_length())
-        a, b = 3 * self.a, 3 * self.b
-        a[np.cumsum(self.a_sizes) - 1] += 1
-        b[np.cumsum(self.b_sizes) - 1] += 2
         # a group's tokens of a come after all tokens of the groups before it, its tokens of b after those
-        order = np.empty(len(a) + len(b), np.int64)
-        order[np.arange(len(a)) + np.repeat(np.cumsum(self.b_sizes) - self.b_sizes, self.a_sizes)] = a
-        order[np.arange(len(b)) + np.repeat(np.cumsum(self.a_sizes), self.b_sizes)] = b
+        a_ends, b_ends = np.flatnonzero(self.a_last) + 1, np.flatnonzero(self.b_last) + 1
+        order = np.empty(len(a_ends) and a_ends[-1] + b_ends[-1], np.int64)
+        order[np.arange(len(self.a)) + np.repeat(np.concatenate([[0], b_ends])[:-1], np.diff(a_ends, prepend=0))] = 3 * self.a + self.a_last
+        order[np.arange(len(self.b)) + np.repeat(a_ends, np.diff(b_ends, prepend=0))] = 3 * self.b + 2 * self.b_last
         written, ends = order.tolist(), np.cumsum(self.a_rows + self.b_rows).tolist()
         return ["".join(map(names.__getitem__, written[start:stop]))[:-1] for start, stop in zip([0, *ends], ends)]
 
@@ -217,10 +209,10 @@ def link_counts(aligned: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, _ROWS):
-                pairs, n = np.unique(Groups.of(batch.slice(start, _ROWS)).links(), return_counts=True)
+                pairs, n = np.unique(Groups(batch.slice(start, _ROWS)).links(), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["pair", "n"])
 
-    counts = aligned.select(*_LISTS).mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    counts = aligned.select("a", "b").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
     counts = counts.select(F.shiftright("pair", 32).cast("int").alias("a_id"), F.col("pair").bitwiseAND(0xFFFFFFFF).cast("int").alias("b_id"), "n")
     most = counts.groupBy("b_id").agg(F.max("n").alias("most"))
     return counts.join(most, "b_id").select("a_id", "b_id", "n", (F.col("n") == F.col("most")).alias("best"))
@@ -243,13 +235,12 @@ def with_link_totals(aligned: DataFrame, counts: DataFrame, id_col: str = "doc_i
         for whole in batches:
             for start in range(0, whole.num_rows, _ROWS):
                 batch = whole.slice(start, _ROWS)
-                groups = Groups.of(batch)
+                groups = Groups(batch)
                 at = np.searchsorted(pairs, groups.links())
-                ends = np.concatenate([[0], np.cumsum(groups.rows)])
-                sums = [np.diff(np.concatenate([[0], np.cumsum(x, dtype=np.int64)])[ends]) for x in (n[at], best[at])]
+                sums = [groups.per_row(x[at], groups.rows) for x in (n, best)]
                 counts = [pa.array(x.astype(np.int64)) for x in (groups.a_rows, groups.b_rows, groups.rows, *sums)]
                 yield pa.RecordBatch.from_arrays([batch.column(0), *counts, pa.array(groups.written(), pa.string())],
                                                  [id_col, "n_a", "n_b", "n_links", "count_sum", "n_best", "groups"])
 
-    rows = aligned.select(id_col, *_LISTS)
+    rows = aligned.select(id_col, "a", "b")
     return rows.mapInArrow(run, f"`{id_col}` {rows.dtypes[0][1]}, n_a long, n_b long, n_links long, count_sum long, n_best long, groups string")
