@@ -34,24 +34,20 @@ def streaming_feature_daily_usage(spark: SparkSession, root: str, state_dir: str
 
 
 def usage_summary_upsert(spark: SparkSession, root: str, as_of: str = DEFAULT_RUN_DATE,
-                         daily_days: int = 14, state_dir: str | None = None) -> DataFrame:
-    """Maintain the per-customer usage summary by merging daily batches.
+                         repeated_days: int = 3, state_dir: str | None = None) -> DataFrame:
+    """Maintain the per-customer usage summary by merging one batch per event date.
 
-    The stored summary starts from one batch holding every event dated
-    before the last ``daily_days`` days; each of those days is then merged
-    as its own batch, events dated on or after the run date form the final
-    batch, and that batch is applied a second time, which changes nothing.
+    The first delivery holds every day before the run date.  The run date's
+    delivery repeats the last ``repeated_days`` days, as exports do to catch
+    late events: only events not seen before count.  It is applied a second
+    time, which changes nothing.
     """
     state_dir = state_dir or new_run_dir(spark, "usage_summary")
     events = inputs.raw(spark, root, "usage_events")
     run = dt.date.fromisoformat(as_of)
-    first_daily = run - dt.timedelta(days=daily_days)
-    d = F.col("event_date")
-    usage_merge.apply_batch(spark, state_dir, "b00000000", events.filter(d < F.lit(first_daily)))
-    for i in range(daily_days):
-        day = first_daily + dt.timedelta(days=i)
-        usage_merge.apply_batch(spark, state_dir, f"b{day:%Y%m%d}", events.filter(d == F.lit(day)))
-    last = events.filter(d >= F.lit(run))
-    usage_merge.apply_batch(spark, state_dir, f"b{run:%Y%m%d}", last)
-    usage_merge.apply_batch(spark, state_dir, f"b{run:%Y%m%d}", last)
+    day = F.col("event_date")
+    usage_merge.apply_delivery(spark, state_dir, f"d{run - dt.timedelta(days=1):%Y%m%d}", events.where(day < F.lit(run)))
+    latest = events.where(day >= F.lit(run - dt.timedelta(days=repeated_days)))
+    for _ in range(2):
+        usage_merge.apply_delivery(spark, state_dir, f"d{run:%Y%m%d}", latest)
     return usage_merge.current_summary(spark, state_dir)

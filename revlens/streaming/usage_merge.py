@@ -1,115 +1,129 @@
-"""Incremental per-customer usage summary: merge each batch of new events
+"""Incremental per-customer usage summary: merge each delivery of events
 into the stored summary instead of rebuilding it.
 
-State lives in two folders under a state directory:
+State lives in three folders under a state directory:
 
-* ``events``: every applied event, partitioned by ``event_date`` and batch.
+* ``events``: every merged event, partitioned by ``event_date`` and delivery.
   A re-delivered event can only repeat an event of the same day, so checking
   whether an event or a (customer, day) pair is new reads only the
-  partitions of the batch's days.
-* ``summary``: versions of the summary, one per applied batch, named by the
-  batch key.  The summary keeps mergeable parts -- counts, sums, first and
-  last day, and the set of features -- so merging is a join of the stored
-  row with the batch's per-customer delta.
-
-A batch is skipped when its key is not later than the current summary
-version, so re-applying a batch changes nothing.  Event rows of a batch are
-written with dynamic partition overwrite before the summary version is
-committed; rows of an interrupted attempt are ignored (their batch key is
-later than the committed version) and replaced on the rerun.
+  partitions of the delivery's days.
+* ``summary``: a log of changed rows, one version per delivery.  A delivery
+  holds one batch per event date, merged in date order: each adds a row for
+  every customer with new events that day, with the totals up to and
+  including that batch.  Customers without new events are not written.
+* ``full``: now and then, the latest row of every customer, so that reading
+  the summary never goes back through the whole log.
+
+A delivery is skipped when its key is not later than the last one in the log,
+so applying it again changes nothing.  Its events are stored before its
+summary rows are committed; events of an interrupted attempt are ignored
+(their key is later than the last one committed) and replaced on the rerun.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revlens.operators.staging import clean_usage_rows
 from revlens.sources import storage
 
-SUMMARY_COLUMNS = ["customer_id", "total_active_days", "total_events", "total_session_minutes",
-                   "total_pages_viewed", "total_api_calls", "unique_features_used", "avg_session_duration",
-                   "first_activity_date", "last_activity_date"]
-
-
-def _empty_state(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], (
-        "customer_id string, total_active_days bigint, total_events bigint, total_session_minutes double, "
-        "total_pages_viewed bigint, total_api_calls bigint, feature_set array<string>, "
-        "first_activity_date date, last_activity_date date"))
-
-
-def merge_delta(state: DataFrame, fresh: DataFrame, new_days: DataFrame) -> DataFrame:
-    """Add the per-customer delta of ``fresh`` events to the stored state."""
-    days = new_days.groupBy("customer_id").agg(F.count(F.lit(1)).alias("d_days"))
-    delta = fresh.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("d_events"), F.sum("session_duration_minutes").alias("d_minutes"),
-        F.sum("pages_viewed").alias("d_pages"), F.sum("api_calls").alias("d_calls"),
-        F.collect_set("feature_used").alias("d_features"),
-        F.min("event_date").alias("d_first"), F.max("event_date").alias("d_last")
-    ).join(days, "customer_id", "left")
-    j = state.join(delta, "customer_id", "full_outer")
-
-    def add(a, b, dtype):
-        return (F.coalesce(F.col(a), F.lit(0)) + F.coalesce(F.col(b), F.lit(0))).cast(dtype)
-
-    return j.select(
-        "customer_id",
-        add("total_active_days", "d_days", "bigint").alias("total_active_days"),
-        add("total_events", "d_events", "bigint").alias("total_events"),
-        F.when(F.col("total_session_minutes").isNull(), F.col("d_minutes"))
-        .when(F.col("d_minutes").isNull(), F.col("total_session_minutes"))
-        .otherwise(F.col("total_session_minutes") + F.col("d_minutes")).alias("total_session_minutes"),
-        add("total_pages_viewed", "d_pages", "bigint").alias("total_pages_viewed"),
-        add("total_api_calls", "d_calls", "bigint").alias("total_api_calls"),
-        F.array_union(F.coalesce(F.col("feature_set"), F.array().cast("array<string>")),
-                      F.coalesce(F.col("d_features"), F.array().cast("array<string>"))).alias("feature_set"),
-        F.least("first_activity_date", "d_first").alias("first_activity_date"),
-        F.greatest("last_activity_date", "d_last").alias("last_activity_date"))
-
-
-def apply_batch(spark: SparkSession, state_dir: str, batch_key: str, raw_events: DataFrame) -> bool:
-    """Merge one batch of raw usage events into the stored summary.
-
-    ``batch_key`` must sort after every earlier batch key.  Returns whether
-    the batch was applied (False when it already was).
+#: Deliveries in the log after which the latest row of every customer is written.
+FULL_AFTER = 16
+STATE = ("customer_id string, delivery string, batch_date date, total_active_days bigint, total_events bigint, "
+         "total_session_minutes double, total_pages_viewed bigint, total_api_calls bigint, feature_set array<string>, "
+         "first_activity_date date, last_activity_date date")
+
+
+def _latest_rows(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Each customer's last row in the log."""
+    full = storage.current_version(spark, f"{state_dir}/full")
+    since = storage.version_name(full) if full else ""
+    log = [f"{state_dir}/summary/{v}" for v in storage.committed_versions(spark, f"{state_dir}/summary") if v[2:] > since]
+    paths = [full, *log] if full else log
+    if not paths:
+        return spark.createDataFrame([], STATE)
+    rows = spark.read.schema(STATE).parquet(*paths)
+    last = F.max_by(F.struct(*rows.columns), F.struct("delivery", "batch_date"))
+    return rows.groupBy("customer_id").agg(last.alias("last")).select("last.*")
+
+
+def daily_changes(fresh: DataFrame, seen_days: DataFrame) -> DataFrame:
+    """What new events add per customer and day, in the columns of the summary.
+
+    ``feature_set`` names only the features whose first new event is on that
+    day, so a customer's sets together stay as small as the list of features.
+    """
+    by_feature = fresh.groupBy("customer_id", "event_date", "feature_used").agg(
+        F.count(F.lit(1)).alias("events"), F.sum("session_duration_minutes").alias("minutes"),
+        F.sum("pages_viewed").alias("pages"), F.sum("api_calls").alias("calls"))
+    first = F.min("event_date").over(Window.partitionBy("customer_id", "feature_used"))
+    days = by_feature.withColumn("first", first).groupBy("customer_id", "event_date").agg(
+        F.sum("events").alias("total_events"), F.sum("minutes").alias("total_session_minutes"),
+        F.sum("pages").alias("total_pages_viewed"), F.sum("calls").alias("total_api_calls"),
+        F.collect_list(F.when(F.col("first") == F.col("event_date"), F.col("feature_used"))).alias("feature_set"))
+    return days.join(seen_days.withColumn("seen", F.lit(1)), ["customer_id", "event_date"], "left").select(
+        "customer_id", F.col("event_date").alias("batch_date"),
+        F.when(F.col("seen").isNull(), 1).otherwise(0).cast("bigint").alias("total_active_days"),
+        "total_events", "total_session_minutes", "total_pages_viewed", "total_api_calls",
+        F.when(F.size("feature_set") > 0, F.col("feature_set")).alias("feature_set"),
+        F.col("event_date").alias("first_activity_date"), F.col("event_date").alias("last_activity_date"))
+
+
+def merge_days(state: DataFrame, changes: DataFrame) -> DataFrame:
+    """The rows of changed customers after each day's batch, on top of the stored ``state``."""
+    before = (state.join(changes.select("customer_id").distinct(), "customer_id", "left_semi")
+              .withColumn("batch_date", F.lit(None).cast("date")).select(*changes.columns))
+    so_far = Window.partitionBy("customer_id").orderBy(F.col("batch_date").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    totals = ["total_active_days", "total_events", "total_session_minutes", "total_pages_viewed", "total_api_calls"]
+    return before.unionByName(changes).select(
+        "customer_id", "batch_date", *(F.sum(name).over(so_far).alias(name) for name in totals),
+        F.array_distinct(F.flatten(F.collect_list("feature_set").over(so_far))).alias("feature_set"),
+        F.min("first_activity_date").over(so_far).alias("first_activity_date"),
+        F.max("last_activity_date").over(so_far).alias("last_activity_date")).where("batch_date IS NOT NULL")
+
+
+def apply_delivery(spark: SparkSession, state_dir: str, key: str, raw_events: DataFrame) -> bool:
+    """Merge raw usage events of any number of days into the stored summary, one batch per day.
+
+    ``key`` must sort after every earlier delivery's.  Returns whether the
+    delivery was applied (False when it already was).
     """
-    summary_tbl, store = f"{state_dir}/summary", f"{state_dir}/events"
-    current = storage.current_version(spark, summary_tbl)
+    log, store = f"{state_dir}/summary", f"{state_dir}/events"
+    current = storage.current_version(spark, log)
     applied = storage.version_name(current) if current else ""
-    if current is not None and applied >= batch_key:
+    if current is not None and applied >= key:
         return False
     events = clean_usage_rows(raw_events).distinct()
-    days = [r[0] for r in events.select("event_date").distinct().collect()]
-    day_paths = [f"{store}/event_date={d.isoformat()}" for d in days]
-    day_paths = [p for p in day_paths if storage.exists(spark, p)]
-    if day_paths:
-        # Only the partitions of the batch's days are listed and read.
-        existing = (spark.read.option("basePath", store).parquet(*day_paths)
-                    .filter(F.col("batch") <= F.lit(applied)))
+    days = [f"{store}/event_date={r[0].isoformat()}" for r in events.select("event_date").distinct().collect()]
+    stored = spark.read.schema(events.withColumn("delivery", F.lit("")).schema).option("basePath", store)
+    known_days = [day for day in days if storage.exists(spark, day)]
+    if known_days:  # only the partitions of the delivery's days are listed and read
+        known = stored.parquet(*known_days).where(F.col("delivery") <= applied)
     else:
-        existing = events.limit(0).withColumn("batch", F.lit(""))
-    fresh = events.join(existing.select("event_id").distinct(), "event_id", "left_anti")
-    seen_days = existing.select("customer_id", "event_date").distinct()
-    new_days = fresh.select("customer_id", "event_date").distinct().join(
-        seen_days, ["customer_id", "event_date"], "left_anti")
-    state = spark.read.parquet(current) if current else _empty_state(spark)
-    merged = merge_delta(state, fresh, new_days)
+        known = events.limit(0)
+    fresh = events.join(known.select("event_id").distinct(), "event_id", "left_anti").withColumn("delivery", F.lit(key))
     # Range-partitioning by day then id gives each task a contiguous run of
     # days (few files per day) while a very large day still spreads over tasks.
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (fresh.withColumn("batch", F.lit(batch_key)).repartitionByRange(parts, "event_date", "event_id")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("event_date", "batch").parquet(store))
-    storage.write_version(merged, summary_tbl, version=batch_key)
+    (fresh.repartitionByRange(parts, "event_date", "event_id").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("event_date", "delivery").parquet(store))
+    if days:  # each now has a folder: its events are new, or were stored before
+        fresh = stored.parquet(*days).where(F.col("delivery") == key)
+    changes = daily_changes(fresh, known.select("customer_id", "event_date").distinct())
+    merged = merge_days(_latest_rows(spark, state_dir), changes).withColumn("delivery", F.lit(key))
+    storage.write_version(merged, log, version=key)
+    full = storage.current_version(spark, f"{state_dir}/full")
+    since = storage.version_name(full) if full else ""
+    if sum(v[2:] > since for v in storage.committed_versions(spark, log)) >= FULL_AFTER:
+        storage.write_version(_latest_rows(spark, state_dir), f"{state_dir}/full", version=key)
     return True
 
 
 def current_summary(spark: SparkSession, state_dir: str) -> DataFrame:
     """The stored summary in the columns of the one-pass usage summary."""
-    current = storage.current_version(spark, f"{state_dir}/summary")
-    state = spark.read.parquet(current) if current else _empty_state(spark)
-    return state.select(
+    return _latest_rows(spark, state_dir).select(
         "customer_id", "total_active_days", "total_events", "total_session_minutes", "total_pages_viewed",
         "total_api_calls", F.size("feature_set").cast("bigint").alias("unique_features_used"),
         (F.col("total_session_minutes") / F.col("total_events")).alias("avg_session_duration"),

@@ -6,6 +6,7 @@ import shutil
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from frames import data_dir, duck
@@ -256,15 +257,20 @@ def test_snapshot_restart_and_reapply(spark, tmp_path):
     assert resumed.exceptAll(fresh).count() == 0 and fresh.exceptAll(resumed).count() == 0
 
 
-def test_usage_merge_with_late_and_redelivered_rows(spark, tmp_path):
+@pytest.mark.parametrize("full_after", [16, 2])
+def test_usage_merge_with_late_and_redelivered_rows(spark, tmp_path, monkeypatch, full_after):
+    monkeypatch.setattr(usage_merge, "FULL_AFTER", full_after)
     root = data_dir(SF)
     raw = inputs.raw(spark, root, "usage_events").withColumn("_r", F.xxhash64("event_id", "event_timestamp") % 10)
     b1 = raw.filter(F.col("_r") < 6).drop("_r")
     b2 = raw.filter(F.col("_r") >= 6).drop("_r").unionByName(b1.limit(200))
     state = str(tmp_path / "state")
-    assert usage_merge.apply_batch(spark, state, "b1", b1)
-    assert usage_merge.apply_batch(spark, state, "b2", b2)
-    assert not usage_merge.apply_batch(spark, state, "b2", b2)
+    assert usage_merge.apply_delivery(spark, state, "b1", b1)
+    assert usage_merge.apply_delivery(spark, state, "b2", b2)
+    assert not usage_merge.apply_delivery(spark, state, "b2", b2)
+    assert usage_merge.apply_delivery(spark, state, "b3", b1.limit(50))
+    assert spark.read.parquet(f"{state}/summary/v=b3").count() == 0  # nothing new, nobody written
+    assert os.path.exists(f"{state}/full/v=b2") == (full_after == 2)
     got = usage_merge.current_summary(spark, state)
     want = C.usage_summary(spark, root).select(*got.columns)
     key = ["customer_id", "total_active_days", "total_events", "total_pages_viewed", "total_api_calls",
@@ -273,6 +279,22 @@ def test_usage_merge_with_late_and_redelivered_rows(spark, tmp_path):
     assert want.select(key).exceptAll(got.select(key)).count() == 0
 
 
+def test_usage_merge_writes_one_batch_per_day_and_only_changed_customers(spark, tmp_path):
+    raw = inputs.raw(spark, data_dir(SF), "usage_events")
+    state = str(tmp_path / "state")
+    usage_merge.apply_delivery(spark, state, "b1", raw)
+    log = spark.read.parquet(f"{state}/summary/v=b1")
+    events = inputs.usage_events(spark, data_dir(SF))
+    changed = events.select("customer_id", F.col("event_date").alias("batch_date")).distinct()
+    rows = log.select("customer_id", "batch_date")
+    assert rows.exceptAll(changed).count() == 0 and changed.exceptAll(rows).count() == 0
+    middle = events.agg(F.expr("date_add(min(event_date), int(datediff(max(event_date), min(event_date)) / 2))")).first()[0]
+    want = events.where(F.col("event_date") <= F.lit(middle)).groupBy("customer_id").agg(
+        F.count("*").alias("n"), F.count_distinct("feature_used").alias("features"), F.max("event_date").alias("batch_date"))
+    got = log.select("customer_id", F.col("total_events").alias("n"), F.size("feature_set").cast("bigint").alias("features"), "batch_date")
+    assert want.count() and want.exceptAll(got).count() == 0  # later days leave a batch's totals alone
+
+
 def test_streaming_restart_counts_cross_batch_copies_once(spark, tmp_path):
     root = data_dir("odd")
     src = tmp_path / "incoming"
