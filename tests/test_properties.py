@@ -21,6 +21,7 @@ from revlens.plans import history_jobs as H
 from revlens.plans import inputs
 from revlens.plans import ops_jobs as O
 from revlens.plans import revenue_jobs as R
+from revlens.plans import stream_jobs as S
 from revlens.sources import storage
 from revlens.sources.tables import schema_of
 from revlens.streaming import usage_merge, usage_stream
@@ -327,6 +328,16 @@ def test_streaming_restart_counts_cross_batch_copies_once(spark, tmp_path):
     pd.testing.assert_frame_equal(g, b, check_dtype=False)
 
 
+@pytest.mark.parametrize("job, keys", [(S.streaming_customer_day_usage, ["customer_id", "event_date"])])
+def test_streams_read_a_table_of_many_files(spark, tmp_path, job, keys):
+    day = dt.date(2024, 5, 1)
+    rows = [(f"e{i % 30}", f"c{i % 3}", "s1", day, dt.datetime(2024, 5, 1, 9), 5.0, 2, 1, "search") for i in range(40)]
+    spark.createDataFrame(rows, schema_of("usage_events")).repartition(4).write.parquet(str(tmp_path / "usage_events.parquet"))
+    got = job(spark, str(tmp_path))
+    assert got.select(*keys).distinct().count() == got.count() == (3 if "customer_id" in keys else 1)
+    assert got.agg(F.sum("sessions")).first()[0] == 30  # ten events came twice
+
+
 def test_empty_sources_give_one_summary_row(spark, tmp_path):
     src = data_dir("odd")
     empty = tmp_path / "empty"
