@@ -328,7 +328,8 @@ def test_streaming_restart_counts_cross_batch_copies_once(spark, tmp_path):
     pd.testing.assert_frame_equal(g, b, check_dtype=False)
 
 
-@pytest.mark.parametrize("job, keys", [(S.streaming_customer_day_usage, ["customer_id", "event_date"])])
+@pytest.mark.parametrize("job, keys", [(S.streaming_customer_day_usage, ["customer_id", "event_date"]),
+                                       (S.streaming_feature_daily_usage, ["feature_used", "event_date"])])
 def test_streams_read_a_table_of_many_files(spark, tmp_path, job, keys):
     day = dt.date(2024, 5, 1)
     rows = [(f"e{i % 30}", f"c{i % 3}", "s1", day, dt.datetime(2024, 5, 1, 9), 5.0, 2, 1, "search") for i in range(40)]
