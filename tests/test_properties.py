@@ -296,6 +296,16 @@ def test_usage_merge_writes_one_batch_per_day_and_only_changed_customers(spark,
     assert want.count() and want.exceptAll(got).count() == 0  # later days leave a batch's totals alone
 
 
+def test_usage_merge_marks_the_last_day_of_each_customer(spark, tmp_path):
+    days = {"c1": [1, 2, 5], "c2": [3, 4]}
+    rows = [(f"{c}-{d}", c, "s1", dt.date(2024, 5, d), dt.datetime(2024, 5, d, 9), 5.0, 2, 1, "search") for c in days for d in days[c]]
+    state = str(tmp_path / "state")
+    usage_merge.apply_delivery(spark, state, "b1", spark.createDataFrame(rows, schema_of("usage_events")))
+    log = spark.read.parquet(f"{state}/summary/v=b1")
+    assert log.count() == 5
+    assert {(r.customer_id, r.batch_date.day) for r in log.where("is_last").collect()} == {("c1", 5), ("c2", 4)}
+
+
 def test_streaming_restart_counts_cross_batch_copies_once(spark, tmp_path):
     root = data_dir("odd")
     src = tmp_path / "incoming"
