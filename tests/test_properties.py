@@ -13,7 +13,7 @@ from frames import data_dir, duck
 from revlens.operators import cohorts, daily, health_history, quantiles
 from revlens.operators import churn_model
 from revlens.operators.profile import column_profile
-from revlens.operators.validation import Check, watch_checks
+from revlens.operators.validation import Check, failing_rows, run_checks, store_repeated_values, watch_checks
 from revlens.plans import analysis_jobs as A
 from revlens.plans import customer_jobs as C
 from revlens.plans import duckdb_sql as Q
@@ -409,6 +409,16 @@ def test_checks_counted_while_writing_find_every_kind_of_bad_row(spark, tmp_path
         assert [(r[1], r[2], r[3]) for r in summary()] == [(c.column, c.kind, n) for c, n in zip(checks, failures)]
 
 
+def test_rows_of_repeated_values_are_found_without_grouping_again(spark, tmp_path):
+    df = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d"), (None, "e")], "k int, v string")
+    checks = store_repeated_values(df, [Check("k", "unique"), Check("k", "not_null")], str(tmp_path / "repeated"))
+    assert {(r.test, r.failures) for r in run_checks(df, "t", checks).collect()} == {("unique", 1), ("not_null", 2)}
+    rows = failing_rows(df, checks)
+    assert sorted((r.v, r.failed_test) for r in rows.collect()) == [
+        ("a", "k__unique"), ("b", "k__unique"), ("d", "k__not_null"), ("e", "k__not_null")]
+    assert "Aggregate" not in rows._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_later_rows_never_change_earlier_health(spark):
     people = spark.createDataFrame([("a", "2023-01-03"), ("b", "2023-02-01")], "customer_id string, signup string").selectExpr("customer_id", "date(signup) AS signup_date")
     subs = spark.createDataFrame([("a", "2023-01-01", None, 10.0), ("b", "2023-02-10", "2023-02-10", 5.0), ("b", "2023-02-08", "2023-02-20", None)],
