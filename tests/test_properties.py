@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import re
 import shutil
 
 import numpy as np
@@ -400,6 +401,14 @@ def test_column_profile_counts_every_column(spark):
     assert {tuple(r)[2:] for r in column_profile(rows.limit(0), "x").collect()} == {(0, 0, 0, 0), (0, 0, 0, None)}
 
 
+def test_column_profile_deals_values_to_as_many_tasks_as_read_the_table(spark):
+    readers = 5 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = spark.range(0, 3000, numPartitions=readers).select("id", F.when(F.col("id") % 3 > 0, F.col("id") % 3).cast("string").alias("kind"))
+    profile = column_profile(rows, "x")
+    assert re.search(rf"hashpartitioning\(place#\d+, value#\d+, {readers}\)", profile._jdf.queryExecution().executedPlan().toString())
+    assert {r.column_name: tuple(r)[2:] for r in profile.collect()} == {"id": (3000, 3000, 3000, None), "kind": (3000, 2000, 2, 2000)}
+
+
 def test_checks_counted_while_writing_find_every_kind_of_bad_row(spark, tmp_path):
     checks = [Check("*", "row_count", lo=1, hi=3), Check("k", "not_null"), Check("s", "accepted", values=["a", "b"]), Check("n", "range", lo=0, hi=9)]
     good, bad = [("1", "a", 0.0), ("2", None, None), ("3", "b", 9.0)], [(None, "a", 1.0), ("5", "A", 1.0), ("6", "b", 9.5)]
