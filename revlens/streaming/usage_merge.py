usage_summary_upsert: remove copies in the shuffle that deals events out by day

Symptom: The first delivery of usage events was shuffled twice as whole rows before it was stored, and read a third time to find the day ranges.
Evidence: The stage that removes copies wrote 182 MB and the one that deals out the days another 222 MB, from a 63 MB table (ten times sf0.1); together over half of all that usage_summary_upsert shuffled.
Fix: Deal the raw events out by day and id first. All copies of an event are then in one task, so staging removes them there without a second shuffle. Three times as many tasks keep the rows of each task in the same memory.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1584 -> 1394 s, shuffle 7.73 -> 3.62 GB, spill 0.00 -> 0.00 GB, read 2.57 -> 3.00 GB, longest task 32 -> 37 s, peak JVM execution memory of a task 537 -> 570 MB; at 6 GB of input CPU 5830 -> 4917 s, shuffle 48.06 -> 21.99 GB, spill 0.00 -> 0.00 GB, read 14.83 -> 17.42 GB, longest task 22 -> 27 s, peak JVM execution memory of a task 738 -> 671 MB; with hot keys, at 1 GB of input CPU 1375 -> 1386 s, shuffle 7.18 -> 3.34 GB, spill 0.00 -> 0.00 GB, read 2.39 -> 2.83 GB, longest task 17 -> 35 s, peak JVM execution memory of a task 570 -> 537 MB.

@@ -87,6 +87,16 @@ def merge_days(state: DataFrame, changes: DataFrame) -> DataFrame:
         F.lead("batch_date").over(by_day).isNull().alias("is_last")).where("batch_date IS NOT NULL")
 
 
+def staged_by_day(raw_events: DataFrame, tasks: int) -> DataFrame:
+    """Staged events, range-partitioned by day then id.
+
+    Each task gets a contiguous run of days (few files per day) while a very
+    large day still spreads over tasks.  All copies of an event are in one
+    task, so the shuffle that deals out the days also serves to remove them.
+    """
+    return stage_usage_events(raw_events.repartitionByRange(tasks, "event_date", "event_id"))
+
+
 def apply_delivery(spark: SparkSession, state_dir: str, key: str, raw_events: DataFrame) -> bool:
     """Merge raw usage events of any number of days into the stored summary, one batch per day.
 
@@ -103,15 +113,15 @@ def apply_delivery(spark: SparkSession, state_dir: str, key: str, raw_events: Da
     days = [f"{store}/event_date={r[0].isoformat()}" for r in dates]
     stored = spark.read.schema(events.withColumn("delivery", F.lit("")).schema).option("basePath", store)
     known_days = [day for day in days if storage.exists(spark, day)]
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     if known_days:  # only the partitions of the delivery's days are listed and read
         known = stored.parquet(*known_days).where(F.col("delivery") <= applied)
-    else:
+        fresh = events.join(known.select("event_id").distinct(), "event_id", "left_anti").repartitionByRange(
+            parts, "event_date", "event_id")
+    else:  # a task holds its rows up to three times, to remove copies and to sort them: so three times as many tasks
         known = events.limit(0)
-    fresh = events.join(known.select("event_id").distinct(), "event_id", "left_anti").withColumn("delivery", F.lit(key))
-    # Range-partitioning by day then id gives each task a contiguous run of
-    # days (few files per day) while a very large day still spreads over tasks.
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (fresh.repartitionByRange(parts, "event_date", "event_id").write.mode("overwrite")
+        fresh = staged_by_day(raw_events, 3 * parts)
+    (fresh.withColumn("delivery", F.lit(key)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("event_date", "delivery").parquet(store))
     if days:  # each now has a folder: its events are new, or were stored before
         fresh = stored.parquet(*days).where(F.col("delivery") == key)

@@ -14,6 +14,7 @@ from frames import data_dir, duck
 from revlens.operators import cohorts, daily, health_history, quantiles
 from revlens.operators import churn_model
 from revlens.operators.profile import column_profile
+from revlens.operators.staging import stage_usage_events
 from revlens.operators.validation import Check, failing_rows, run_checks, store_repeated_values, watch_checks
 from revlens.plans import analysis_jobs as A
 from revlens.plans import customer_jobs as C
@@ -307,6 +308,21 @@ def test_usage_merge_marks_the_last_day_of_each_customer(spark, tmp_path):
     assert {(r.customer_id, r.batch_date.day) for r in log.where("is_last").collect()} == {("c1", 5), ("c2", 4)}
 
 
+def test_usage_merge_stores_a_first_delivery_with_one_shuffle(spark, tmp_path):
+    day, at = dt.date(2024, 5, 1), dt.datetime(2024, 5, 1, 9)
+    rows = [("e1", "c1", "s1", day, at, 5.0, 2, 1, " Search "), ("e1", "c1", "s1", day, at, 5.0, 2, 1, " Search "),  # a copy
+            ("e1", "c1", "s1", day, at, 7.0, 2, 1, None), ("e2", "c1", None, day, None, 5.0, 2, 1, ""),  # the same id with other values
+            ("e3", None, "s1", day, at, 5.0, 2, 1, "x"), ("e4", "c1", "s1", None, at, 5.0, 2, 1, "x")]
+    raw = spark.createDataFrame(rows, schema_of("usage_events"))
+    plan = usage_merge.staged_by_day(raw, 3)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
+    state = str(tmp_path / "state")
+    usage_merge.apply_delivery(spark, state, "b1", raw)
+    want = stage_usage_events(raw)
+    got = spark.read.parquet(f"{state}/events").select(*want.columns)
+    assert got.count() == 3 and got.exceptAll(want).count() == 0
+
+
 def test_streaming_restart_counts_cross_batch_copies_once(spark, tmp_path):
     root = data_dir("odd")
     src = tmp_path / "incoming"
