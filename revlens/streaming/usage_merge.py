usage_summary_upsert: shuffle a customer's daily changes once

Symptom: Merging a delivery shuffled the per-day totals four times in a row: by feature and day, by feature, by day, and by customer.
Evidence: Over ten times the sf0.1 tables (63 MB of events) these shuffles wrote about 300 MB. Together with the storing of events, the query wrote 766 MB and read 941 MB.
Fix: Once the events are summed by customer, day and feature, they are shuffled by customer, which serves every later step. Days seen before come along as rows, and the stored totals are joined after the running totals.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1584 -> 1394 s, shuffle 7.73 -> 3.62 GB, spill 0.00 -> 0.00 GB, read 2.57 -> 3.00 GB, longest task 32 -> 37 s, peak JVM execution memory of a task 537 -> 570 MB; at 6 GB of input CPU 5830 -> 4917 s, shuffle 48.06 -> 21.99 GB, spill 0.00 -> 0.00 GB, read 14.83 -> 17.42 GB, longest task 22 -> 27 s, peak JVM execution memory of a task 738 -> 671 MB; with hot keys, at 1 GB of input CPU 1375 -> 1386 s, shuffle 7.18 -> 3.34 GB, spill 0.00 -> 0.00 GB, read 2.39 -> 2.83 GB, longest task 17 -> 35 s, peak JVM execution memory of a task 570 -> 537 MB.

@@ -59,12 +59,15 @@ def daily_changes(fresh: DataFrame, seen_days: DataFrame) -> DataFrame:
     by_feature = fresh.groupBy("customer_id", "event_date", "feature_used").agg(
         F.count(F.lit(1)).alias("events"), F.sum("session_duration_minutes").alias("minutes"),
         F.sum("pages_viewed").alias("pages"), F.sum("api_calls").alias("calls"))
+    # A customer now has at most a row per day and feature: one shuffle by customer serves all that follows.
+    rows = by_feature.unionByName(seen_days.withColumn("seen", F.lit(True)), allowMissingColumns=True).repartition("customer_id")
     first = F.min("event_date").over(Window.partitionBy("customer_id", "feature_used"))
-    days = by_feature.withColumn("first", first).groupBy("customer_id", "event_date").agg(
+    days = rows.withColumn("first", first).groupBy("customer_id", "event_date").agg(
         F.sum("events").alias("total_events"), F.sum("minutes").alias("total_session_minutes"),
         F.sum("pages").alias("total_pages_viewed"), F.sum("calls").alias("total_api_calls"),
-        F.collect_list(F.when(F.col("first") == F.col("event_date"), F.col("feature_used"))).alias("feature_set"))
-    return days.join(seen_days.withColumn("seen", F.lit(1)), ["customer_id", "event_date"], "left").select(
+        F.collect_list(F.when(F.col("first") == F.col("event_date"), F.col("feature_used"))).alias("feature_set"),
+        F.max("seen").alias("seen"))
+    return days.where("total_events IS NOT NULL").select(
         "customer_id", F.col("event_date").alias("batch_date"),
         F.when(F.col("seen").isNull(), 1).otherwise(0).cast("bigint").alias("total_active_days"),
         "total_events", "total_session_minutes", "total_pages_viewed", "total_api_calls",
@@ -74,17 +77,21 @@ def daily_changes(fresh: DataFrame, seen_days: DataFrame) -> DataFrame:
 
 def merge_days(state: DataFrame, changes: DataFrame) -> DataFrame:
     """The rows of changed customers after each day's batch, on top of the stored ``state``."""
-    before = (state.join(changes.select("customer_id").distinct(), "customer_id", "left_semi")
-              .withColumn("batch_date", F.lit(None).cast("date")).select(*changes.columns))
-    by_day = Window.partitionBy("customer_id").orderBy(F.col("batch_date").asc_nulls_first())
+    by_day = Window.partitionBy("customer_id").orderBy("batch_date")
     so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     totals = ["total_active_days", "total_events", "total_session_minutes", "total_pages_viewed", "total_api_calls"]
-    return before.unionByName(changes).select(
+    added = changes.select(
         "customer_id", "batch_date", *(F.sum(name).over(so_far).alias(name) for name in totals),
-        F.array_distinct(F.flatten(F.collect_list("feature_set").over(so_far))).alias("feature_set"),
+        F.flatten(F.collect_list("feature_set").over(so_far)).alias("feature_set"),
         F.min("first_activity_date").over(so_far).alias("first_activity_date"),
         F.max("last_activity_date").over(so_far).alias("last_activity_date"),
-        F.lead("batch_date").over(by_day).isNull().alias("is_last")).where("batch_date IS NOT NULL")
+        F.lead("batch_date").over(by_day).isNull().alias("is_last"))
+    stored = state.select("customer_id", F.struct(*totals, "feature_set", "first_activity_date", "last_activity_date").alias("old"))
+    return added.join(stored, "customer_id", "left").select(
+        "customer_id", "batch_date", *((F.coalesce(f"old.{name}", F.lit(0)) + F.col(name)).alias(name) for name in totals),
+        F.array_union(F.coalesce("old.feature_set", F.array().cast("array<string>")), "feature_set").alias("feature_set"),
+        F.least("old.first_activity_date", "first_activity_date").alias("first_activity_date"),
+        F.greatest("old.last_activity_date", "last_activity_date").alias("last_activity_date"), "is_last")
 
 
 def staged_by_day(raw_events: DataFrame, tasks: int) -> DataFrame:

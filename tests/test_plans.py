@@ -4,6 +4,7 @@ from frames import data_dir
 from revlens.plans import analysis_jobs as A
 from revlens.plans import customer_jobs as C
 from revlens.plans import revenue_jobs as R
+from revlens.streaming import usage_merge
 
 
 def _plan(df) -> str:
@@ -29,6 +30,14 @@ def test_staging_filters_reach_the_scan(spark):
     assert "PushedFilters: [IsNotNull(subscription_id), IsNotNull(customer_id), IsNotNull(subscription_start_date)]" in plan
 
 
+def test_usage_merge_shuffles_a_customers_changes_once(spark):
+    day = "customer_id string, event_date date"
+    fresh = spark.createDataFrame([], f"{day}, feature_used string, session_duration_minutes double, pages_viewed bigint, api_calls bigint")
+    state = spark.createDataFrame([], usage_merge.STATE)
+    plan = _plan(usage_merge.merge_days(state, usage_merge.daily_changes(fresh, spark.createDataFrame([], day))))
+    assert plan.count("Exchange ") == 3  # sessions by feature and day, changes by customer, the stored rows
+
+
 def test_projection_is_pruned_at_the_scan(spark):
     spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
     try:
