@@ -30,6 +30,11 @@ def test_staging_filters_reach_the_scan(spark):
     assert "PushedFilters: [IsNotNull(subscription_id), IsNotNull(customer_id), IsNotNull(subscription_start_date)]" in plan
 
 
+def test_segment_migration_computes_the_states_once(spark):
+    plan = _plan(C.segment_migration(spark, data_dir("odd")))
+    assert len([line for line in plan.split("\n") if "FileScan" in line and "satisfaction_score" in line]) == 1
+
+
 def test_usage_merge_shuffles_a_customers_changes_once(spark):
     day = "customer_id string, event_date date"
     fresh = spark.createDataFrame([], f"{day}, feature_used string, session_duration_minutes double, pages_viewed bigint, api_calls bigint")

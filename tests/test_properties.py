@@ -444,6 +444,21 @@ def test_rows_of_repeated_values_are_found_without_grouping_again(spark, tmp_pat
     assert "Aggregate" not in rows._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_a_feature_counts_from_its_first_use_on(spark):
+    day = dt.date
+    people = spark.createDataFrame([("a", day(2023, 1, 1)), ("b", day(2023, 1, 1)), ("b2", day(2023, 2, 9))], "customer_id string, signup_date date")
+    uses = [("a", day(2023, 1, 2), None), ("a", day(2023, 1, 3), "x"), ("a", day(2023, 1, 3), "y"), ("a", day(2023, 2, 2), "x"),
+            ("a", day(2023, 2, 3), "z"), ("b", day(2023, 1, 2), None), ("gone", day(2023, 1, 2), "x")]
+    events = spark.createDataFrame([(c, d, f, 6.0) for c, d, f in uses], "customer_id string, event_date date, feature_used string, session_duration_minutes double")
+    subs = spark.createDataFrame([], "customer_id string, subscription_start_date date, subscription_end_date date, monthly_revenue double")
+    tickets = spark.createDataFrame([], "customer_id string, interaction_date date, satisfaction_score double")
+    states = health_history.states_on(people, subs, events, tickets, [day(2023, 1, 31), day(2023, 2, 28)])
+    assert {(r.customer_id, r.date.month): r.customer_health_score for r in states.collect()} == {
+        ("a", 1): 10.0, ("a", 2): 12.0, ("b", 1): 6.0, ("b", 2): 6.0, ("b2", 2): 0.0}  # 6 for the minutes, 2 per feature
+    moves = health_history.segment_moves(states).collect()
+    assert {(r.month.month, r.from_segment is None) for r in moves} == {(2, True), (2, False)} and sum(r.customers for r in moves) == 3
+
+
 def test_later_rows_never_change_earlier_health(spark):
     people = spark.createDataFrame([("a", "2023-01-03"), ("b", "2023-02-01")], "customer_id string, signup string").selectExpr("customer_id", "date(signup) AS signup_date")
     subs = spark.createDataFrame([("a", "2023-01-01", None, 10.0), ("b", "2023-02-10", "2023-02-10", 5.0), ("b", "2023-02-08", "2023-02-20", None)],
